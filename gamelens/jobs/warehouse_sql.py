@@ -75,8 +75,10 @@ STAGED_REVIEWS = f"""staged_reviews AS (
   SELECT {REVIEW_COLUMNS}, CAST(1 AS BIGINT) AS rn FROM typed_reviews
   QUALIFY row_number() OVER (PARTITION BY steamid, appid ORDER BY {_REVIEW_ORDER}) = 1)"""
 
-TYPED_GAMES = f"""typed_games AS (
-  SELECT appid,
+
+def _typed_games(name: str, extra: str) -> str:
+    return f"""{name} AS (
+  SELECT {extra}appid,
          {null_if_token_sql('name')} AS name,
          {null_if_token_sql('short_description')} AS short_description,
          {null_if_token_sql('developer')} AS developer,
@@ -88,6 +90,19 @@ TYPED_GAMES = f"""typed_games AS (
          {release_date_sql('release_date')} AS release_date
   FROM game_records)"""
 
+
+TYPED_GAMES = _typed_games("typed_games", "")
+TYPED_GAMES_BY_CRAWL = _typed_games("typed_games_by_crawl", "catalog_file, ")
+
+# Each crawl's resolved row per non-NULL appid, with the crawl's first landing time.
+CRAWL_ROWS = f"""crawl_rows AS (
+  SELECT t.*, c.landed_at
+  FROM typed_games_by_crawl t
+  JOIN (SELECT file_name AS catalog_file, min(landed_at) AS landed_at FROM landing_files
+        WHERE kind = 'games' GROUP BY file_name) c USING (catalog_file)
+  WHERE t.appid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY appid, catalog_file ORDER BY {_GAME_ORDER}) = 1)"""
+
 STAGED_GAMES = f"""staged_games AS (
   SELECT {GAME_COLUMNS}, CAST(1 AS BIGINT) AS rn FROM typed_games
   QUALIFY row_number() OVER (PARTITION BY appid ORDER BY {_GAME_ORDER}) = 1)"""
@@ -136,6 +151,8 @@ _PARTS = {
     "typed_reviews": (TYPED_REVIEWS, ()),
     "staged_reviews": (STAGED_REVIEWS, ("typed_reviews",)),
     "typed_games": (TYPED_GAMES, ()),
+    "typed_games_by_crawl": (TYPED_GAMES_BY_CRAWL, ()),
+    "crawl_rows": (CRAWL_ROWS, ("typed_games_by_crawl",)),
     "staged_games": (STAGED_GAMES, ("typed_games",)),
     "named_games": (NAMED_GAMES, ("staged_games",)),
     "review_fact": (REVIEW_FACT, ("staged_reviews", "named_games")),

@@ -32,18 +32,19 @@ def typed_reviews(raw: DataFrame) -> DataFrame:
 
 
 def typed_games(entries: DataFrame, on_error: str = "null",
-                nested_as_json: bool = True) -> DataFrame:
+                nested_as_json: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Catalogue entries as rows of the typed ten-column games table.
 
     Nested `tags`/`categories` become compact JSON text (unless they already are text),
     text equal to a missing-value token becomes NULL, and release dates are parsed
-    (unreadable text fails unless `on_error="null"`).
+    (unreadable text fails unless `on_error="null"`). `carry` names extra columns kept in
+    front of the ten.
     """
     if nested_as_json:
         entries = entries.withColumns({"tags": json_text("tags"),
                                        "categories": json_text("categories")})
     cleaned = entries.withColumns({c: null_if_token(c) for c in _GAME_TEXT})
     return cleaned.select(
-        "appid", *_GAME_TEXT[:-3], "tags", "categories", "languages",
+        *carry, "appid", *_GAME_TEXT[:-3], "tags", "categories", "languages",
         parse_release_date(null_if_token("release_date"), on_error).alias("release_date"),
-    ).select(*schemas.GAME_COLUMNS)
+    ).select(*carry, *schemas.GAME_COLUMNS)

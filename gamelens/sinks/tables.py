@@ -114,20 +114,26 @@ class AppendTable:
         return sum(r["rows"] for r in self.records(spark))
 
 
-class MonthTable:
-    """A month-partitioned table published through numbered manifests."""
+class ManifestTable:
+    """A partitioned table published through numbered, immutable manifests.
 
-    def __init__(self, root: str, schema: T.StructType, month_of: str):
+    The partition value of a row comes from `partition_value()`; subclasses choose it (the
+    UTC month of a timestamp, or a hash bucket of a key).
+    """
+
+    def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
         self.schema = schema
-        self.month_of = month_of
+
+    def partition_value(self) -> Column:
+        raise NotImplementedError
 
     def _manifests(self, spark: SparkSession) -> list[str]:
         return [n for n in fs.list_names(spark, f"{self.root}/_manifests", dirs=False)
                 if n.endswith(".json")]
 
     def manifest(self, spark: SparkSession) -> dict:
-        """The current manifest: {"version": n, "months": {month: folder}, "meta": {...}}."""
+        """The current manifest: {"version": n, "months": {value: folder}, "meta": {...}}."""
         names = self._manifests(spark)
         if not names:
             return {"version": 0, "months": {}, "meta": {}}
@@ -136,10 +142,10 @@ class MonthTable:
     def _write(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str],
                max_rows: int | None) -> tuple[str, list[str | None]]:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows = df.select(*self.schema.fieldNames()).withColumn(MONTH, month_key(self.month_of))
+        rows = df.select(*self.schema.fieldNames()).withColumn(MONTH, self.partition_value())
         if sort_by:
-            # Range partitioning by (month, sort keys): a busy month spreads over several
-            # tasks instead of one, and every written file is sorted and key-disjoint.
+            # Range partitioning by (partition value, sort keys): a busy month spreads over
+            # several tasks instead of one, and every written file is sorted and key-disjoint.
             n = int(spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartitionByRange(n, MONTH, *sort_by).sortWithinPartitions(
                 MONTH, *sort_by)
@@ -165,7 +171,7 @@ class MonthTable:
 
     def replace_all(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str] = (),
                     meta: dict | None = None, max_rows: int | None = None) -> dict:
-        """Publish `df` as the whole table; months absent from `df` disappear."""
+        """Publish `df` as the whole table; partitions absent from `df` disappear."""
         current = self.manifest(spark)
         path, months = self._write(spark, df, sort_by, max_rows)
         folders = {(m if m is not None else NULL_MONTH): self._folder(path, m) for m in months}
@@ -174,27 +180,27 @@ class MonthTable:
     def replace_months(self, spark: SparkSession, df: DataFrame, months: Iterable[str | None],
                        sort_by: Sequence[str] = (), meta: dict | None = None,
                        max_rows: int | None = None) -> dict:
-        """Publish new contents for `months` only; every other month keeps its folder.
-
-        `df` must hold only rows of `months`; a listed month without rows disappears.
-        """
+        """Publish new contents for the listed partitions only; every other partition keeps
+        its folder byte for byte. `df` must hold only rows of the listed partitions; a listed
+        partition without rows disappears."""
         current = self.manifest(spark)
         keys = {m if m is not None else NULL_MONTH for m in months}
         path, written = self._write(spark, df, sort_by, max_rows)
         stray = {m if m is not None else NULL_MONTH for m in written} - keys
         if stray:
-            raise ValueError(f"rows outside the refreshed months: {sorted(stray)}")
+            raise ValueError(f"rows outside the refreshed partitions: {sorted(stray)}")
         folders = {m: p for m, p in current["months"].items() if m not in keys}
         folders.update({(m if m is not None else NULL_MONTH): self._folder(path, m)
                         for m in written})
-        return self._publish(spark, folders, meta or current.get("meta", {}),
+        return self._publish(spark, folders, meta if meta is not None else current.get("meta", {}),
                              current["version"])
 
     def months(self, spark: SparkSession) -> list[str | None]:
+        """The partition values present in the current version."""
         return [None if m == NULL_MONTH else m for m in sorted(self.manifest(spark)["months"])]
 
     def read(self, spark: SparkSession, months: Iterable[str | None] | None = None) -> DataFrame:
-        """Rows of the listed months (all by default), reading only their folders."""
+        """Rows of the listed partitions (all by default), reading only their folders."""
         folders = self.manifest(spark)["months"]
         if months is not None:
             keys = {m if m is not None else NULL_MONTH for m in months}
@@ -202,3 +208,31 @@ class MonthTable:
         if not folders:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(*[folders[m] for m in sorted(folders)])
+
+
+class MonthTable(ManifestTable):
+    """Partitioned by the UTC month (`yyyy-MM`) of a timestamp column."""
+
+    def __init__(self, root: str, schema: T.StructType, month_of: str):
+        super().__init__(root, schema)
+        self.month_of = month_of
+
+    def partition_value(self) -> Column:
+        return month_key(self.month_of)
+
+
+class BucketTable(ManifestTable):
+    """Partitioned by a hash bucket of key columns, for keyed merges.
+
+    All versions of a key share one bucket, so a merge reads and rewrites only the buckets
+    its incoming keys hash to. NULL keys hash like any value.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, keys: Sequence[str],
+                 buckets: int = 64):
+        super().__init__(root, schema)
+        self.keys = tuple(keys)
+        self.buckets = buckets
+
+    def partition_value(self) -> Column:
+        return F.format_string("%05d", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
