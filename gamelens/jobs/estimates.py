@@ -16,11 +16,13 @@ def approx_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_mart(model.review_fact(spark, data_dir))
 
 
-def active_reviewers_by_month(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL reviewers per non-NULL creation month."""
+def active_reviewers_by_month(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL reviewers per non-NULL creation month (HLL sketches,
+    about 0.8% relative standard error)."""
+    sketch = F.hll_sketch_agg("steamid", lg_config_k)
     return (staged.where(F.col("timestamp_created").isNotNull())
             .groupBy(month_start("timestamp_created").alias("created_at"))
-            .agg(F.approx_count_distinct("steamid", rsd).alias("active_reviewers")))
+            .agg(F.hll_sketch_estimate(sketch).alias("active_reviewers")))
 
 
 def approx_active_reviewers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,15 +56,19 @@ def monthly_game_metrics(fact: DataFrame, keys_unique: bool = True) -> DataFrame
     return _finish(base.groupBy(*MART_KEYS).agg(*aggs))
 
 
-def approx_monthly_metrics(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The mart with its five distinct counts estimated by HyperLogLog++ sketches.
+def approx_monthly_metrics(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """The mart with its five distinct counts estimated by HyperLogLog sketches.
 
-    Needs no exactly-once key and never materializes distinct sets, so memory per group is
-    constant whatever the size of the fact.
+    Needs no exactly-once key and never materializes distinct sets. `lg_config_k=14` gives
+    a relative standard error of about 0.8%; a group with few keys keeps a compact exact list
+    instead of a full register array, so many small groups stay cheap.
     """
     base = fact.withColumn("created_at", month_start("timestamp_created"))
     key = F.col("unique_key")
-    aggs = [F.approx_count_distinct(key, rsd).alias("tot_reviews")] + [
-        F.approx_count_distinct(F.when(cond, key), rsd).alias(name)
-        for name, cond in _flags().items()]
+
+    def estimate(col):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+    aggs = [estimate(key).alias("tot_reviews")] + [
+        estimate(F.when(cond, key)).alias(name) for name, cond in _flags().items()]
     return _finish(base.groupBy(*MART_KEYS).agg(*aggs))
