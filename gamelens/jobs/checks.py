@@ -32,14 +32,14 @@ def vote_flips_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed appids without a named game, and whether the catalogue knows them."""
     games = model.staged_games(spark, data_dir)
-    return quality.orphan_reviews(model.staged_reviews(spark, data_dir), games,
+    return quality.orphan_reviews(model.staged_reviews(spark, data_dir, keep=()), games,
                                   named_games(games))
 
 
 def unreviewed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named games that no staged review refers to."""
     return quality.unreviewed_games(model.named(spark, data_dir),
-                                    model.staged_reviews(spark, data_dir))
+                                    model.staged_reviews(spark, data_dir, keep=()))
 
 
 def months_touched_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def months_touched_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact and mart laws, one row per check."""
-    fact = model.review_fact(spark, data_dir)
+    fact = model.review_fact(spark, data_dir, model.MART_INPUT)
     return quality.mart_invariants(spark, tables.review_rows(spark, data_dir), fact,
                                    monthly_game_metrics(fact))
 

@@ -13,7 +13,7 @@ from gamelens.operators.reports import ranked
 
 def approx_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart with HyperLogLog++ estimates of its distinct counts."""
-    return approx_mart(model.review_fact(spark, data_dir))
+    return approx_mart(model.review_fact(spark, data_dir, model.MART_INPUT))
 
 
 def active_reviewers_by_month(staged: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -27,7 +27,8 @@ def active_reviewers_by_month(staged: DataFrame, lg_config_k: int = 14) -> DataF
 
 def approx_active_reviewers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct reviewers who created a review in each month."""
-    return active_reviewers_by_month(model.staged_reviews(spark, data_dir))
+    return active_reviewers_by_month(
+        model.staged_reviews(spark, data_dir, keep=("timestamp_created",)))
 
 
 def most_reviewed_games(staged: DataFrame, k: int = 10) -> DataFrame:
@@ -46,4 +47,4 @@ def most_reviewed_games(staged: DataFrame, k: int = 10) -> DataFrame:
 
 def approx_top_games(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most reviewed appids by staged reviews."""
-    return most_reviewed_games(model.staged_reviews(spark, data_dir), k)
+    return most_reviewed_games(model.staged_reviews(spark, data_dir, keep=()), k)

@@ -52,27 +52,32 @@ def most_active_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_lifetime_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime review totals per reviewed appid."""
-    return reports.game_lifetime_metrics(model.review_fact(spark, data_dir))
+    return reports.game_lifetime_metrics(model.review_fact(
+        spark, data_dir, ("appid", "game_name", "recommended", "timestamp_created")))
 
 
 def monthly_metrics_by_appid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mart keyed by appid and month."""
-    return reports.monthly_metrics_by_appid(model.review_fact(spark, data_dir))
+    return reports.monthly_metrics_by_appid(model.review_fact(
+        spark, data_dir, ("appid", "game_name", "game_genre", "recommended", "timestamp_created")))
 
 
 def free_games_by_genre_token(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top games by good reviews where any genre token is Free to Play."""
-    return reports.free_games_by_genre_token(model.review_fact(spark, data_dir), k)
+    return reports.free_games_by_genre_token(model.review_fact(
+        spark, data_dir, ("game_name", "game_genre", "recommended")), k)
 
 
 def genre_token_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review totals and sentiment per single genre token."""
-    return reports.genre_token_sentiment(model.review_fact(spark, data_dir))
+    return reports.genre_token_sentiment(model.review_fact(
+        spark, data_dir, ("game_genre", "recommended")))
 
 
 def reviewer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: games reviewed, votes, active span and playtime."""
-    return reports.reviewer_summary(model.staged_reviews(spark, data_dir))
+    return reports.reviewer_summary(model.staged_reviews(
+        spark, data_dir, keep=("voted_up", "timestamp_created", "playtime_at_review")))
 
 
 def _top(select: str, order: str, k: int, where: str = "") -> str:

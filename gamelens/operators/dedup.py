@@ -28,12 +28,28 @@ GAME_ORDER = ("name", "short_description", "developer", "publisher", "genre", "t
               "categories", "languages", "release_date")
 
 
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                     keep: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct key (NULL equal to NULL): the greatest under `order`.
 
     Columns not in `keys` or `order` are carried along and only break exact ties. Output
     columns keep the input order.
+
+    `keep` asks for only some columns of the survivor. Struct comparison is lexicographic, so
+    the survivor's first n ordering fields are the greatest n-field prefix of its key; only
+    the prefix up to the last kept ordering column is compared and shuffled. A query that
+    needs the vote and the times of the latest review never reads the review text.
     """
+    if keep is not None:
+        wanted = [c for c in keep if c not in keys]
+        outside = [c for c in wanted if c not in order]
+        if not outside:
+            last = max((list(order).index(c) for c in wanted), default=-1)
+            prefix = list(order[: last + 1])
+            slim = df.select(*keys, *prefix)
+            if not prefix:
+                return slim.distinct()
+            return greatest_per_key(slim, keys, prefix)
     rest = [c for c in df.columns if c not in keys and c not in order]
     best = F.max(F.struct(*order, *rest)).alias("_best")
     return (df.groupBy(*keys).agg(best)

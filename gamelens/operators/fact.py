@@ -9,7 +9,8 @@ from gamelens import schemas
 from gamelens.functions import surrogate_key
 
 
-def build_review_fact(staged_reviews: DataFrame, named: DataFrame) -> DataFrame:
+def build_review_fact(staged_reviews: DataFrame, named: DataFrame,
+                      columns: tuple[str, ...] = tuple(schemas.FACT_COLUMNS)) -> DataFrame:
     """One fact row per staged review, never dropped or repeated.
 
     `named` holds at most one row per appid, so the left join is many-to-one. The join
@@ -23,11 +24,21 @@ def build_review_fact(staged_reviews: DataFrame, named: DataFrame) -> DataFrame:
                          F.col("release_date").alias("game_release_date"))
     joined = staged_reviews.join(games, staged_reviews["appid"] == games["_game_appid"],
                                  "left")
-    return joined.select(
-        surrogate_key("steamid", "appid").alias("unique_key"),
-        "steamid", "appid", "game_name", "game_genre", "game_release_date",
-        F.col("voted_up").alias("recommended"),
-        "votes_up", "votes_funny", "weighted_vote_score", "playtime_forever",
-        "playtime_at_review", "num_games_owned", "num_reviews", "review",
-        "timestamp_created", "timestamp_updated",
-    ).select(*schemas.FACT_COLUMNS)
+    exprs = {"unique_key": surrogate_key("steamid", "appid"),
+             "recommended": F.col("voted_up")}
+    return joined.select(*[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in columns])
+
+
+# Fact columns that come from the staged review, under their review names.
+FACT_TO_REVIEW = {"unique_key": None, "steamid": None, "appid": None, "game_name": None,
+                  "game_genre": None, "game_release_date": None, "recommended": "voted_up"}
+
+
+def review_columns_for(fact_columns) -> tuple[str, ...]:
+    """The staged-review columns a fact restricted to `fact_columns` needs."""
+    out = []
+    for c in fact_columns:
+        mapped = FACT_TO_REVIEW.get(c, c)
+        if mapped:
+            out.append(mapped)
+    return tuple(out)

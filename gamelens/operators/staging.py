@@ -13,10 +13,14 @@ STAGED_REVIEWS_VIEW = "stg_steam_reviews"
 STAGED_GAMES_VIEW = "stg_steam_games"
 
 
-def stage_reviews(reviews: DataFrame, with_rn: bool = True) -> DataFrame:
-    """One typed review per (steamid, appid); the latest version survives."""
+def stage_reviews(reviews: DataFrame, with_rn: bool = True,
+                  keep: tuple[str, ...] | None = None) -> DataFrame:
+    """One typed review per (steamid, appid); the latest version survives.
+
+    `keep` limits the output to the keys and those columns (see `greatest_per_key`).
+    """
     staged = greatest_per_key(reviews.select(*schemas.REVIEW_COLUMNS), REVIEW_KEYS,
-                              REVIEW_ORDER)
+                              REVIEW_ORDER, keep)
     return with_rank_one(staged) if with_rn else staged
 
 

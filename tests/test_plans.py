@@ -26,3 +26,17 @@ def test_dedup_aggregates_before_shuffle(spark, small):
 def test_drilldown_pushes_filters(spark, small):
     plan = _plan(storage.game_review_drilldown(spark, small))
     assert "PushedFilters" in plan and "game_name" in plan.split("PushedFilters", 1)[1]
+
+
+def test_mart_never_reads_review_text(spark, small):
+    plan = _plan(model.mart(spark, small))
+    schemas = [part.split("]", 1)[0] for part in plan.split("ReadSchema: ")[1:]]
+    assert schemas and not any("review:" in s for s in schemas)
+
+
+def test_prefix_dedup_matches_full_dedup(spark, small):
+    keep = ("voted_up", "timestamp_created")
+    slim = model.staged_reviews(spark, small, keep=keep).select(
+        "steamid", "appid", *keep)
+    full = model.staged_reviews(spark, small).select("steamid", "appid", *keep)
+    assert slim.exceptAll(full).count() == 0 and full.exceptAll(slim).count() == 0
