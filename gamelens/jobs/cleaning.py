@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gamelens import schemas
 from gamelens.functions import (clean_text, null_if_token, parse_release_date,
                                 release_date_readable)
 from gamelens.jobs.warehouse_sql import (clean_text_sql, epoch_sql, null_if_token_sql,
                                          release_date_sql, release_readable_sql)
-from gamelens.operators.typing import with_timestamps
-from gamelens.session import use_utc
+from gamelens.operators.typing import typed_games, with_timestamps
+from gamelens.session import scratch_path, use_utc
+from gamelens.sinks.tables import AppendTable
 from gamelens.sources import tables
 
 _TEXT_VIEW = ("steamid", "appid", "unix_timestamp_updated", "source_file")
@@ -44,16 +47,32 @@ def parse_release_date_job(spark: SparkSession, data_dir: str,
                         parse_release_date("release_date", on_error).alias("release_date"))
 
 
-def quarantine_bad_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue entries whose release-date text cannot be read."""
-    games = tables.game_records(spark, data_dir)
-    return (games.where(~release_date_readable("release_date"))
-            .select("catalog_file", "entry_key", "appid", "release_date"))
+QUARANTINE = T.StructType([T.StructField("catalog_file", T.StringType()),
+                           T.StructField("entry_key", T.StringType()),
+                           T.StructField("appid", T.LongType()),
+                           T.StructField("release_date", T.StringType())])
+
+
+def split_release_dates(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loadable, quarantined): entries whose release date reads, and the others."""
+    readable = release_date_readable("release_date")
+    return entries.where(readable), entries.where(~readable).select(*QUARANTINE.fieldNames())
 
 
-def loadable_entries(entries: DataFrame) -> DataFrame:
-    """The complement of the quarantine: entries whose release date reads."""
-    return entries.where(release_date_readable("release_date"))
+def quarantine_bad_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine catalogue entries whose release-date text cannot be read, load the rest.
+
+    The quarantine table and the games table are written side by side; together they hold
+    every entry once. Returns the quarantine table.
+    """
+    use_utc(spark)
+    loadable, quarantined = split_release_dates(tables.game_records(spark, data_dir))
+    root = scratch_path(spark, "catalogue-load")
+    quarantine = AppendTable(f"{root}/quarantine", QUARANTINE)
+    games = AppendTable(f"{root}/games", schemas.GAMES)
+    quarantine.append(spark, quarantined, "load", "catalogue")
+    games.append(spark, typed_games(loadable, on_error="fail"), "load", "catalogue")
+    return quarantine.read(spark)
 
 
 NULL_TOKENS_SQL = (f"SELECT steamid, appid, unix_timestamp_updated, source_file, "

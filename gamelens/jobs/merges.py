@@ -63,11 +63,17 @@ def upsert_game_catalog(spark: SparkSession, data_dir: str, buckets: int = 16) -
     return table.read(spark)
 
 
-def game_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each game's record with the span in which it was current."""
+def game_catalog_history(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Every version of each game's record with the span in which it was current, merged
+    crawl by crawl in landing order."""
     use_utc(spark)
-    return catalog.game_history(tables.game_records(spark, data_dir),
-                                tables.landing_files(spark, data_dir))
+    entries = tables.game_records(spark, data_dir)
+    history = BucketTable(scratch_path(spark, "games-history"), catalog.HISTORY, ("appid",),
+                          buckets)
+    for name, landed_at in catalog.crawl_order(tables.landing_files(spark, data_dir)):
+        crawl = catalog.resolved_crawl(entries.where(F.col("catalog_file") == F.lit(name)))
+        catalog.merge_crawl_into_history(spark, history, crawl, landed_at)
+    return history.read(spark)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

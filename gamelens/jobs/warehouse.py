@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamelens import schemas
 from gamelens.functions import surrogate_key
 from gamelens.jobs import model
 from gamelens.jobs.warehouse_sql import GAME_COLUMNS, with_parts
 from gamelens.operators.staging import publish_staged_views
+from gamelens.plans.pipeline import FACT_SORT
+from gamelens.session import scratch_path
+from gamelens.sinks.tables import MonthTable
 from gamelens.sources import tables
 
 
@@ -32,13 +36,18 @@ def named_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staged review left-joined to its named game, with its surrogate key."""
-    return model.review_fact(spark, data_dir)
+    """Each staged review left-joined to its named game, with its surrogate key; written as
+    the fact table partitioned by month of creation, and read back."""
+    table = MonthTable(scratch_path(spark, "fact"), schemas.FACT, "timestamp_created")
+    table.replace_all(spark, model.review_fact(spark, data_dir), sort_by=FACT_SORT)
+    return table.read(spark)
 
 
 def monthly_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly per-game mart."""
-    return model.mart(spark, data_dir)
+    """The monthly per-game mart, written partitioned by month of created_at, read back."""
+    table = MonthTable(scratch_path(spark, "mart"), schemas.MART, "created_at")
+    table.replace_all(spark, model.mart(spark, data_dir))
+    return table.read(spark)
 
 
 def surrogate_review_key(spark: SparkSession, data_dir: str) -> DataFrame:

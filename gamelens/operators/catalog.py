@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamelens import schemas
 from gamelens.operators.dedup import GAME_ORDER, greatest_per_key
 from gamelens.operators.typing import typed_games
+from gamelens.sinks.tables import BucketTable
 
 RAW_FIELDS = ("appid", "name", "short_description", "developer", "publisher", "genre", "tags",
               "categories", "languages", "platforms", "type", "price", "release_date")
@@ -35,28 +37,47 @@ def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 
 
-def game_history(entries: DataFrame, landings: DataFrame) -> DataFrame:
-    """Versions of each game's record over the crawls, applied in landing order.
+HISTORY = T.StructType(
+    [T.StructField("appid", T.LongType()), T.StructField("valid_from", T.TimestampType()),
+     T.StructField("valid_to", T.TimestampType()), T.StructField("is_current", T.BooleanType())]
+    + [f for f in schemas.GAMES.fields if f.name != "appid"])
+_VALUES = [c for c in schemas.GAME_COLUMNS if c != "appid"]
 
-    Each crawl's resolved row of an appid opens a version unless it equals the current one
-    in all ten columns; a version is valid from its crawl's landing until the next version.
-    Appids absent from a crawl keep their version. The windows run per appid, whose groups
-    hold at most one row per crawl.
+
+def merge_crawl_into_history(spark: SparkSession, history: BucketTable, crawl: DataFrame,
+                             landed_at) -> None:
+    """Apply one crawl (one resolved row per appid) to a version history keyed by appid.
+
+    A row equal to its appid's current version in all ten columns changes nothing; a new or
+    changed row closes the current version at `landed_at` and opens a new one. Only the
+    buckets of the crawl's appids are read and rewritten; appids absent from the crawl keep
+    their versions.
     """
-    landed = crawl_landings(landings).withColumnRenamed("file_name", "catalog_file")
-    typed = typed_games(entries.where(F.col("appid").isNotNull()), on_error="null",
-                        carry=("catalog_file",))
-    per_crawl = greatest_per_key(typed, ("appid", "catalog_file"), GAME_ORDER)
-    rows = per_crawl.join(landed, "catalog_file", "inner")
-    by_time = Window.partitionBy("appid").orderBy("landed_at", "catalog_file")
-    cols = [c for c in schemas.GAME_COLUMNS if c != "appid"]
-    prev = F.lag(F.struct(*cols)).over(by_time)
-    versions = rows.withColumn("_prev", prev).where(
-        F.col("_prev").isNull() | ~_same(F.struct(*cols), F.col("_prev")))
-    nxt = F.lead("landed_at").over(by_time)
-    return versions.select(
-        "appid", F.col("landed_at").alias("valid_from"), nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"), *cols)
+    buckets = [r[0] for r in crawl.select(history.partition_value().alias("b")).distinct()
+               .collect()]
+    if not buckets:
+        return
+    stored = history.read(spark, buckets)
+    current = stored.where("is_current").select(
+        F.col("appid").alias("_cur_appid"), F.struct(*_VALUES).alias("_cur"))
+    incoming = crawl.select("appid", F.struct(*_VALUES).alias("_new"))
+    compared = incoming.join(current, incoming["appid"] == current["_cur_appid"], "left")
+    opened = compared.where(F.col("_cur_appid").isNull()
+                            | ~F.col("_cur").eqNullSafe(F.col("_new")))
+    at = F.lit(landed_at).cast("timestamp")
+    new_versions = opened.select(
+        "appid", at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"), *[F.col(f"_new.{c}").alias(c) for c in _VALUES])
+    closing = opened.where(F.col("_cur_appid").isNotNull()).select(
+        F.col("appid").alias("_closing"))
+    marked = stored.join(closing, (stored["appid"] == closing["_closing"])
+                         & stored["is_current"], "left")
+    closed = marked.select(
+        "appid", "valid_from",
+        F.when(F.col("_closing").isNotNull(), at).otherwise(F.col("valid_to"))
+        .alias("valid_to"),
+        (F.col("is_current") & F.col("_closing").isNull()).alias("is_current"), *_VALUES)
+    history.replace_months(spark, closed.unionByName(new_versions), buckets)
 
 
 def catalog_changes(entries: DataFrame, landings: DataFrame) -> DataFrame:
