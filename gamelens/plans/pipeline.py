@@ -10,6 +10,7 @@ loops over batches (files, not rows) and writes small commit records.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +122,25 @@ def load_report(spark: SparkSession, records: list[dict]) -> DataFrame:
                                  LOAD_REPORT)
 
 
+def _append_batches(spark: SparkSession, table: AppendTable, load_id: str,
+                    batches: dict[str, str], read, parallelism: int) -> list[dict]:
+    """Append every batch not yet committed under `load_id`, several jobs at a time.
+
+    Each batch is its own Spark job and commit, so batches finish independently; the commit
+    records, not the order of completion, decide what a reader sees.
+    """
+    done = table.committed(spark, load_id)
+    todo = [(b, f) for b, f in sorted(batches.items()) if b not in done]
+    if not todo:
+        return []
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
+        futures = [pool.submit(table.append, spark, read(folder), load_id, batch)
+                   for batch, folder in todo]
+        return [f.result() for f in futures]
+
+
 def load_reviews_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                       mixed_layouts: bool = False) -> list[dict]:
+                       mixed_layouts: bool = False, parallelism: int = 4) -> list[dict]:
     """Append every lake batch not yet committed under `load_id` to the reviews table.
 
     Each batch is conformed to the declared schema by column name and appended by its own
@@ -130,34 +148,25 @@ def load_reviews_table(spark: SparkSession, lake_dir: str, table: AppendTable, l
     `load_id` skips committed batches; output of an interrupted attempt is never committed.
     """
     use_utc(spark)
-    done = table.committed(spark, load_id)
-    records = []
-    for batch, folder in sorted(lake_batches(spark, lake_dir).items()):
-        if batch in done:
-            continue
-        rows = read_lake_reviews(spark, folder, mixed_layouts=mixed_layouts)
-        records.append(table.append(spark, rows, load_id, batch))
-    return records
+    return _append_batches(
+        spark, table, load_id, lake_batches(spark, lake_dir),
+        lambda folder: read_lake_reviews(spark, folder, mixed_layouts=mixed_layouts),
+        parallelism)
 
 
 def load_games_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                     on_error: str = "null") -> list[dict]:
+                     on_error: str = "null", parallelism: int = 4) -> list[dict]:
     """Append every catalogue lake batch to the ten-column games table.
 
     Text equal to a missing-value token becomes NULL and release dates are parsed;
     unreadable release dates fail the load unless `on_error="null"`.
     """
     use_utc(spark)
-    done = table.committed(spark, load_id)
-    records = []
-    for batch, folder in sorted(lake_batches(spark, lake_dir).items()):
-        if batch in done:
-            continue
-        entries = read_lake_games(spark, folder)
-        records.append(table.append(
-            spark, typed_games(entries, on_error=on_error, nested_as_json=False), load_id,
-            batch))
-    return records
+    return _append_batches(
+        spark, table, load_id, lake_batches(spark, lake_dir),
+        lambda folder: typed_games(read_lake_games(spark, folder), on_error=on_error,
+                                   nested_as_json=False),
+        parallelism)
 
 
 TABLE_SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),

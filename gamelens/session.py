@@ -45,9 +45,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/gamelens/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df):
-    """Materialize `df` reliably (survives executor loss) and return it with short lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
