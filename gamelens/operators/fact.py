@@ -9,6 +9,10 @@ from gamelens import schemas
 from gamelens.functions import surrogate_key
 
 
+# Partitions over which reviews of a NULL appid are spread in a shuffled join.
+NULL_KEY_SALTS = 64
+
+
 def build_review_fact(staged_reviews: DataFrame, named: DataFrame,
                       columns: tuple[str, ...] = tuple(schemas.FACT_COLUMNS)) -> DataFrame:
     """One fact row per staged review, never dropped or repeated.
@@ -16,14 +20,22 @@ def build_review_fact(staged_reviews: DataFrame, named: DataFrame,
     `named` holds at most one row per appid, so the left join is many-to-one. The join
     strategy is left to adaptive execution: the catalogue side is broadcast only when its
     measured size is under the session's broadcast threshold, otherwise both sides are
-    shuffled on appid and skewed appid partitions (a hot game) are split.
+    shuffled on appid and skewed appid partitions (a hot game) are split. Reviews with a NULL
+    appid match nothing; a salt in a second join key spreads them over many partitions
+    instead of hashing them all to one (games always carry salt 0).
     """
+    # The games' salt (always 0) is computed from the row, so the optimizer keeps it as a
+    # join key rather than folding it into a filter.
     games = named.select(F.col("appid").alias("_game_appid"),
+                         F.pmod(F.col("appid"), F.lit(1)).cast("int").alias("_game_salt"),
                          F.col("name").alias("game_name"),
                          F.col("genre").alias("game_genre"),
                          F.col("release_date").alias("game_release_date"))
-    joined = staged_reviews.join(games, staged_reviews["appid"] == games["_game_appid"],
-                                 "left")
+    salt = F.when(F.col("appid").isNull(),
+                  F.pmod(F.xxhash64("steamid"), F.lit(NULL_KEY_SALTS))).otherwise(F.lit(0))
+    reviews = staged_reviews.withColumn("_salt", salt.cast("int"))
+    joined = reviews.join(games, (reviews["appid"] == games["_game_appid"])
+                          & (reviews["_salt"] == games["_game_salt"]), "left")
     exprs = {"unique_key": surrogate_key("steamid", "appid"),
              "recommended": F.col("voted_up")}
     return joined.select(*[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in columns])

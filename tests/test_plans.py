@@ -40,3 +40,20 @@ def test_prefix_dedup_matches_full_dedup(spark, small):
         "steamid", "appid", *keep)
     full = model.staged_reviews(spark, small).select("steamid", "appid", *keep)
     assert slim.exceptAll(full).count() == 0 and full.exceptAll(slim).count() == 0
+
+
+def test_null_appids_spread_when_join_shuffles(spark, small):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = _plan(model.mart(spark, small))
+        joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+        assert joins and all("_salt" in line for line in joins)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
