@@ -48,6 +48,18 @@ def months_touched_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.months_touched_by_file(tables.review_rows(spark, data_dir))
 
 
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review file, the rows created before the file's main month."""
+    use_utc(spark)
+    return quality.late_arrival_report(tables.review_rows(spark, data_dir))
+
+
+def catalogue_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's staged reviews whose game is a named catalogue game."""
+    return quality.catalogue_coverage_by_month(
+        model.review_fact(spark, data_dir, ("game_name", "timestamp_created")))
+
+
 def mart_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact and mart laws, one row per check."""
     fact = model.review_fact(spark, data_dir, model.MART_INPUT)
@@ -117,3 +129,25 @@ SELECT file_name, first_landed_at, landings,
 FROM (SELECT file_name, min(landed_at) AS first_landed_at, count(*) AS landings
       FROM landing_files WHERE kind = 'reviews' GROUP BY file_name) t
 WHERE first_landed_at > TIMESTAMPTZ '2023-02-02 00:00:00+00'"""
+
+_FILE_MONTHS = f"""file_months AS (
+  SELECT source_file, date_trunc('month', {epoch_sql('unix_timestamp_created')}) AS m,
+         count(*) AS n
+  FROM review_rows GROUP BY 1, 2)"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {_FILE_MONTHS},
+main AS (SELECT source_file, m AS main_month FROM file_months WHERE m IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY n DESC, m DESC) = 1)
+SELECT f.source_file, max(main_month) AS main_month, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(CASE WHEN m < main_month THEN n END), 0) AS BIGINT) AS late_rows,
+       min(CASE WHEN m < main_month THEN m END) AS earliest_late_month,
+       CAST(coalesce(sum(CASE WHEN m < main_month THEN n END), 0) AS DOUBLE) / sum(n)
+         AS late_share
+FROM file_months f LEFT JOIN main USING (source_file)
+GROUP BY f.source_file"""
+
+CATALOGUE_COVERAGE_BY_MONTH_SQL = with_parts("review_fact", select="""
+SELECT date_trunc('month', timestamp_created) AS created_at, count(*) AS reviews,
+       count(game_name) AS named_reviews,
+       CAST(count(game_name) AS DOUBLE) / count(*) AS coverage
+FROM review_fact WHERE timestamp_created IS NOT NULL GROUP BY 1""")

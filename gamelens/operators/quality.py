@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,39 @@ def months_touched_by_file(review_rows: DataFrame) -> DataFrame:
     return review_rows.groupBy("source_file", month).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def late_arrival_report(review_rows: DataFrame) -> DataFrame:
+    """Per landed file: its main creation month and the rows created in earlier months.
+
+    The main month is the creation month holding most of the file's rows (ties to the later
+    month); NULL creation times are never late. Rows are counted per (file, month) first, so
+    only one small row per file and month reaches the per-file window.
+    """
+    per_month = months_touched_by_file(review_rows)
+    by_size = Window.partitionBy("source_file").orderBy(F.desc("rows"),
+                                                        F.desc_nulls_last("created_month"))
+    main = (per_month.where(F.col("created_month").isNotNull())
+            .withColumn("_pos", F.row_number().over(by_size)).where("_pos = 1")
+            .select("source_file", F.col("created_month").alias("main_month")))
+    joined = per_month.join(main, "source_file", "left")
+    late = F.col("created_month") < F.col("main_month")
+    return (joined.groupBy("source_file").agg(
+        F.max("main_month").alias("main_month"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("rows"))), F.lit(0)).cast("bigint")
+        .alias("late_rows"),
+        F.min(F.when(late, F.col("created_month"))).alias("earliest_late_month"))
+        .withColumn("late_share", (F.col("late_rows") / F.col("rows")).cast("double")))
+
+
+def catalogue_coverage_by_month(fact: DataFrame) -> DataFrame:
+    """Per non-NULL creation month: staged reviews, those resolving to a named game, share."""
+    return (fact.where(F.col("timestamp_created").isNotNull())
+            .groupBy(month_start("timestamp_created").alias("created_at")).agg(
+                F.count(F.lit(1)).alias("reviews"),
+                F.count_if(F.col("game_name").isNotNull()).alias("named_reviews"))
+            .withColumn("coverage", (F.col("named_reviews") / F.col("reviews")).cast("double")))
+
+
 INVARIANT_SCHEMA = T.StructType([
     T.StructField("check", T.StringType()), T.StructField("passed", T.BooleanType()),
     T.StructField("violations", T.LongType())])
