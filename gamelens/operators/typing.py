@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gamelens import schemas
 from gamelens.functions import (clean_text, epoch_to_timestamp, json_text, null_if_token,

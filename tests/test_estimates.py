@@ -61,3 +61,11 @@ def test_invariants_pass_and_detect_breaks(spark, small):
     broken = mart.withColumn("tot_good_recommendations", F.col("tot_reviews") + 1)
     with pytest.raises(AssertionError, match="good_bad_total"):
         assert_invariants(mart_invariants(spark, tables.review_rows(spark, small), fact, broken))
+
+
+def test_distinct_count_path_equals_plain_counts(spark, small):
+    from gamelens.operators.mart import monthly_game_metrics
+    fact = model.review_fact(spark, small, model.MART_INPUT)
+    fast = monthly_game_metrics(fact, keys_unique=True)
+    exact = monthly_game_metrics(fact.unionByName(fact), keys_unique=False)
+    assert fast.exceptAll(exact).count() == 0 and exact.exceptAll(fast).count() == 0
