@@ -144,10 +144,10 @@ class ManifestTable:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         rows = df.select(*self.schema.fieldNames()).withColumn(MONTH, self.partition_value())
         if sort_by:
-            # Range partitioning by (partition value, sort keys): a busy month spreads over
-            # several tasks instead of one, and every written file is sorted and key-disjoint.
-            n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(n, MONTH, *sort_by).sortWithinPartitions(
+            # Rebalance on (partition value, sort keys): adaptive execution sizes the tasks to
+            # its advisory partition size and splits a hot key, so a busy month spreads over
+            # many tasks whatever the data volume; each written file is sorted by the keys.
+            rows = rows.hint("rebalance", MONTH, *sort_by).sortWithinPartitions(
                 MONTH, *sort_by)
         obs = Observation()
         rows = rows.observe(obs, F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
