@@ -9,8 +9,8 @@ from gamelens import schemas
 from gamelens.operators.dedup import (GAME_KEYS, GAME_ORDER, REVIEW_KEYS, REVIEW_ORDER,
                                       greatest_per_key, with_rank_one)
 
-STAGED_REVIEWS_VIEW = "stg_steam_reviews"
-STAGED_GAMES_VIEW = "stg_steam_games"
+STAGED_REVIEWS_VIEW = "staged_reviews"
+STAGED_GAMES_VIEW = "staged_games"
 
 
 def stage_reviews(reviews: DataFrame, with_rn: bool = True,

@@ -59,12 +59,12 @@ class Warehouse:
 
     @property
     def fact(self) -> MonthTable:
-        return MonthTable(f"{self.root}/marts/fact_games_reviews", schemas.FACT,
+        return MonthTable(f"{self.root}/marts/review_fact", schemas.FACT,
                           "timestamp_created")
 
     @property
     def mart(self) -> MonthTable:
-        return MonthTable(f"{self.root}/marts/steam_reviews_agg_by_game", schemas.MART,
+        return MonthTable(f"{self.root}/marts/monthly_game_metrics", schemas.MART,
                           "created_at")
 
 
