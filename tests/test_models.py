@@ -40,3 +40,18 @@ def test_recommendations_exclude_reviewed_games(spark, small):
     per_user = recs.groupBy("steamid").agg(F.max("rank").alias("m"), F.count("*").alias("n"))
     assert per_user.where("m > 5 OR n > 5 OR m != n").count() == 0
     assert recs.count() > 0
+
+
+def test_recommender_recovers_held_out_games(spark, data_root):
+    from gamelens.operators.recommend import implicit_ratings, recommend
+    staged = model.staged_reviews(spark, f"{data_root}/sf0.01",
+                                  keep=("voted_up", "playtime_forever"))
+    ratings = implicit_ratings(staged).cache()
+    held = ratings.where((F.col("rating") > 0)
+                         & (F.pmod(F.xxhash64("steamid", "appid"), F.lit(5)) == 0))
+    train = ratings.join(held.select("steamid", "appid"), ["steamid", "appid"], "left_anti")
+    active = train.groupBy("steamid").count().where("count >= 2").select("steamid")
+    held = held.join(active, "steamid")
+    hits = recommend(train, k=10).join(held, ["steamid", "appid"]).count()
+    random_rate = 10 / train.select("appid").distinct().count()
+    assert hits / held.count() >= 3 * random_rate
