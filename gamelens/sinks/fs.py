@@ -73,3 +73,25 @@ def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
         if fp.getName().endswith(suffix) and not any(s.startswith(("_", ".")) for s in parts if s):
             found.append(fp.toString())
     return sorted(found)
+
+
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files (not folders) matching a glob such as `landing/*.csv`."""
+    fs, p = _fs_path(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(s.getPath().toString() for s in found if s.isFile())
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 text file, without its line break; None for an empty file."""
+    fs, p = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return None if line is None else line.lstrip("\ufeff")

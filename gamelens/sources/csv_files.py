@@ -11,7 +11,9 @@ side by side. Values are read as text and then conformed to the declared schema
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from pyspark.sql import types as T
 
 from gamelens import schemas
 from gamelens.functions import parse_lake_timestamp
+from gamelens.sinks import fs
 
 # An unquoted empty field reads as NULL and a quoted one ("") as the empty string: the
 # reader's NULL marker is a character text never holds, so the two stay apart.
@@ -27,51 +30,63 @@ CSV_READ_OPTIONS = {"header": "false", "multiLine": "true", "escape": '"', "quot
                     "nullValue": "\u0000", "emptyValue": "", "mode": "PERMISSIVE"}
 
 
-def _values(width: int) -> Column:
-    return F.array(*[F.col(f"_c{i}") for i in range(width)])
+def _csv_files(spark: SparkSession, paths: str | Sequence[str], recursive: bool) -> list[str]:
+    """The CSV files a path, glob or folder names: `*.csv` at any depth when `recursive`."""
+    out: list[str] = []
+    for path in ([paths] if isinstance(paths, str) else list(paths)):
+        out.extend(fs.data_files(spark, path, ".csv") if recursive else fs.glob_files(spark, path))
+    return out
+
+
+def file_headers(spark: SparkSession, files: Sequence[str],
+                 threads: int = 16) -> dict[str, list[str] | None]:
+    """Column names in the header line of each file (None for an empty file).
+
+    Only the first line of each file is read, straight from the file system and several
+    files at a time, so finding the layouts costs one small read per file.
+    """
+    def names(path: str) -> list[str] | None:
+        line = fs.first_line(spark, path)
+        return None if line is None else next(csv.reader([line]))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(files) or 1))) as pool:
+        return dict(zip(files, pool.map(names, files)))
 
 
 def read_csv_by_header(spark: SparkSession, paths: str | Sequence[str],
-                       names: Sequence[str], extra_columns: int = 2,
-                       recursive: bool = False) -> DataFrame:
+                       names: Sequence[str], recursive: bool = False) -> DataFrame:
     """Text columns `names` from headered CSV files, bound per file by its own header.
 
-    The first record of every file is its header. The headers are found in a first, cheap
-    aggregation (one row per file) and joined back to the data rows by file path; a file whose
-    header lacks one of `names` fails the job. `extra_columns` is how many columns a file may
-    carry beyond `names` (such as an unnamed index column); they are dropped.
+    Files are grouped by their header line; each group is read in one pass with the header
+    line skipped, and its columns are picked by name, so files with columns in another order
+    or with extra columns (such as an unnamed index) read alike. A file whose header lacks
+    one of `names` fails before any data is read.
     """
-    width = len(names) + extra_columns
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    path_list = [paths] if isinstance(paths, str) else list(paths)
-    raw = (_reader(spark, CSV_READ_OPTIONS, recursive).schema(schema).csv(path_list)
-           .select(F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_name").alias("_file_name"),
-                   _values(width).alias("_values"),
-                   F.monotonically_increasing_id().alias("_seq")))
-    headers = (raw.groupBy("_file").agg(F.min_by("_values", "_seq").alias("_header"),
-                                         F.min("_seq").alias("_header_seq")))
-    positions = F.array(*[F.array_position(F.col("_header"), F.lit(n)).cast("int")
-                          for n in names])
-    missing = F.filter(F.arrays_zip(positions.alias("p"), F.array(*[F.lit(n) for n in names])
-                                    .alias("n")), lambda x: x["p"] == 0)
-    headers = headers.select(
-        F.col("_file").alias("_hfile"), "_header_seq",
-        F.when(F.size(missing) > 0, F.raise_error(F.concat(
-            F.lit("CSV file lacks columns "),
-            F.array_join(F.transform(missing, lambda x: x["n"]), ","), F.lit(": "),
-            F.col("_file")))).alias("_check"),
-        positions.alias("_pos"))
-    rows = raw.join(headers, raw["_file"] == headers["_hfile"], "inner")
-    # Header rows project to NULLs, so no later validation can trip on them whichever order
-    # the optimizer evaluates the header filter and the checks in.
-    is_header = F.col("_seq") == F.col("_header_seq")
-    bound = F.when(~is_header, F.transform("_pos", lambda p: F.element_at("_values", p)))
-    data = rows.select(bound.alias("_bound"), "_file", "_file_name", "_check",
-                       is_header.alias("_is_header"))
-    return data.where(~F.col("_is_header")).select(
-        *[F.col("_bound")[i].alias(n) for i, n in enumerate(names)],
-        "_file", "_file_name", "_check")
+    files = _csv_files(spark, paths, recursive)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in file_headers(spark, files).items():
+        if header is not None:
+            groups.setdefault(tuple(header), []).append(path)
+    frames = []
+    for header, group in sorted(groups.items()):
+        missing = [n for n in names if n not in header]
+        if missing:
+            raise ValueError(f"CSV file lacks columns {','.join(missing)}: {group[0]}")
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType())
+                               for i in range(len(header))])
+        opts = dict(CSV_READ_OPTIONS, header="true", enforceSchema="true")
+        df = spark.read.options(**opts).schema(schema).csv(group)
+        frames.append(df.select(*[F.col(f"_c{header.index(n)}").alias(n) for n in names],
+                                F.col("_metadata.file_path").alias("_file"),
+                                F.col("_metadata.file_name").alias("_file_name")))
+    if not frames:
+        empty = T.StructType([T.StructField(n, T.StringType()) for n in (*names, "_file",
+                                                                          "_file_name")])
+        return spark.createDataFrame([], empty)
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
 
 
 def read_csv_fixed_layout(spark: SparkSession, paths: str | Sequence[str],
@@ -150,21 +165,14 @@ def conform(text_frame: DataFrame, schema: T.StructType,
                                 F.raise_error(F.col("_problem"))).isNull()).select(*out)
 
 
-def _force(df: DataFrame) -> DataFrame:
-    """Keep the header check column alive through pruning, then drop it."""
-    if "_check" not in df.columns:
-        return df
-    return df.where(F.col("_check").isNull()).drop("_check")
-
-
 def read_landing_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Raw review rows from every `*.csv` file directly inside `landing_dir`.
 
     Other files and subfolders are ignored. `source_file` is the file name. As the upstream
     reader does, empty review text reads as NULL.
     """
-    text = _force(read_csv_by_header(spark, f"{landing_dir.rstrip('/')}/*.csv",
-                                     schemas.RAW_REVIEW.fieldNames()))
+    text = read_csv_by_header(spark, f"{landing_dir.rstrip('/')}/*.csv",
+                              schemas.RAW_REVIEW.fieldNames())
     text = text.withColumns({"source_file": F.col("_file_name"),
                              "review": F.nullif(F.col("review"), F.lit(""))})
     return conform(text, schemas.REVIEW_ROWS)
@@ -180,7 +188,7 @@ def read_lake_reviews(spark: SparkSession, lake_dir: str, mixed_layouts: bool =
     """
     names = schemas.REVIEWS.fieldNames()
     if mixed_layouts:
-        text = _force(read_csv_by_header(spark, lake_dir, names, recursive=True))
+        text = read_csv_by_header(spark, lake_dir, names, recursive=True)
     else:
         text = read_csv_fixed_layout(spark, lake_dir, names, recursive=True)
     schema = schemas.REVIEWS
@@ -192,6 +200,6 @@ def read_lake_reviews(spark: SparkSession, lake_dir: str, mixed_layouts: bool =
 
 def read_lake_games(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Catalogue entries from the game lake: JSON-text nested values, typed scalars."""
-    text = _force(read_csv_by_header(spark, lake_dir, schemas.LAKE_GAME.fieldNames(),
-                                     recursive=True))
+    text = read_csv_by_header(spark, lake_dir, schemas.LAKE_GAME.fieldNames(),
+                              recursive=True)
     return conform(text, schemas.LAKE_GAME, empty_text_is_null=False)

@@ -105,3 +105,16 @@ def test_append_table_resumes_without_duplicates(spark, small):
     assert table.read(spark).count() == rows.count()
     record = json.loads(json.dumps(table.records(spark)[0]))
     assert record["schema"].startswith("steamid:bigint,appid:bigint")
+
+
+def test_header_binding_by_name(spark, tmp_path):
+    from gamelens.sources.csv_files import read_csv_by_header
+    # Made-up files: the same two columns in two orders, one with an unnamed index column.
+    (tmp_path / "a.csv").write_text('x,y\n1,"two\nlines"\n', encoding="utf-8")
+    (tmp_path / "b.csv").write_text(',y,x\n0,b,3\n', encoding="utf-8")
+    (tmp_path / "empty.csv").write_text("", encoding="utf-8")
+    rows = read_csv_by_header(spark, f"{tmp_path}/*.csv", ["x", "y"]).select("x", "y")
+    assert sorted(rows.collect()) == [("1", "two\nlines"), ("3", "b")]
+    (tmp_path / "c.csv").write_text("x,z\n5,6\n", encoding="utf-8")
+    with pytest.raises(ValueError, match="lacks columns y"):
+        read_csv_by_header(spark, f"{tmp_path}/*.csv", ["x", "y"])
