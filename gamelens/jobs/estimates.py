@@ -12,7 +12,7 @@ from gamelens.operators.reports import ranked
 
 
 def approx_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly mart with HyperLogLog++ estimates of its distinct counts."""
+    """The monthly mart with HyperLogLog sketch estimates of its distinct counts."""
     return approx_mart(model.review_fact(spark, data_dir, model.MART_INPUT))
 
 

@@ -10,7 +10,7 @@ from gamelens.jobs import model
 from gamelens.jobs.warehouse_sql import GAME_COLUMNS, with_parts
 from gamelens.operators.staging import publish_staged_views
 from gamelens.plans.pipeline import FACT_SORT
-from gamelens.session import scratch_path
+from gamelens.session import scratch_path, use_utc
 from gamelens.sinks.tables import MonthTable
 from gamelens.sources import tables
 
@@ -52,7 +52,7 @@ def monthly_game_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_review_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review key of every distinct (steamid, appid) of the raw rows."""
-    model.typed_review_rows(spark, data_dir)
+    use_utc(spark)
     pairs = tables.review_rows(spark, data_dir).select("steamid", "appid").distinct()
     return pairs.withColumn("unique_key", surrogate_key("steamid", "appid"))
 

@@ -119,24 +119,20 @@ REVIEW_FACT = """review_fact AS (
          r.num_games_owned, r.num_reviews, r.review, r.timestamp_created, r.timestamp_updated
   FROM staged_reviews r LEFT JOIN named_games g ON r.appid = g.appid)"""
 
-MART = """mart AS (
-  SELECT game_name, game_genre, created_at, tot_reviews, tot_good_recommendations,
-         tot_bad_recommendations,
-         CAST(tot_good_recommendations AS DOUBLE) / nullif(tot_reviews, 0) AS good_reviews_ratio,
-         CAST(tot_bad_recommendations AS DOUBLE) / nullif(tot_reviews, 0) AS bad_reviews_ratio,
-         tot_free_games_recommended, tot_early_access_games_recommended
-  FROM (
-    SELECT game_name, game_genre, date_trunc('month', timestamp_created) AS created_at,
-           count(DISTINCT unique_key) AS tot_reviews,
-           count(DISTINCT CASE WHEN recommended IS TRUE THEN unique_key END)
-             AS tot_good_recommendations,
-           count(DISTINCT CASE WHEN recommended IS FALSE THEN unique_key END)
-             AS tot_bad_recommendations,
-           count(DISTINCT CASE WHEN recommended IS TRUE AND game_genre IN ('Free to Play')
-                 THEN unique_key END) AS tot_free_games_recommended,
-           count(DISTINCT CASE WHEN recommended IS TRUE AND game_genre IN ('Early Access')
-                 THEN unique_key END) AS tot_early_access_games_recommended
-    FROM review_fact GROUP BY 1, 2, 3) m)"""
+# The fact holds each review once, so every row is one review and sums of flags count reviews.
+MART = """votes AS (
+  SELECT game_name, game_genre, date_trunc('month', timestamp_created) AS created_at,
+         coalesce(recommended, FALSE)::INT AS good, coalesce(NOT recommended, FALSE)::INT AS bad,
+         (game_genre = 'Free to Play')::INT AS free, (game_genre = 'Early Access')::INT AS early
+  FROM review_fact),
+mart AS (
+  SELECT game_name, game_genre, created_at, count(*) AS tot_reviews,
+         sum(good)::BIGINT AS tot_good_recommendations,
+         sum(bad)::BIGINT AS tot_bad_recommendations,
+         avg(good) AS good_reviews_ratio, avg(bad) AS bad_reviews_ratio,
+         coalesce(sum(good * free), 0)::BIGINT AS tot_free_games_recommended,
+         coalesce(sum(good * early), 0)::BIGINT AS tot_early_access_games_recommended
+  FROM votes GROUP BY ALL)"""
 
 GAME_TOTALS = """game_totals AS (
   SELECT game_name, CAST(sum(tot_reviews) AS BIGINT) AS reviews,

@@ -138,7 +138,7 @@ def mart_invariants(spark: SparkSession, review_rows: DataFrame, fact: DataFrame
 
 
 def assert_invariants(checks: DataFrame) -> None:
-    """Raise when any law fails, so a refresh never publishes a broken mart."""
+    """Raise when any law fails; refreshes call this before they publish a mart."""
     failed = [r["check"] for r in checks.where(~F.col("passed")).collect()]
     if failed:
         raise AssertionError(f"mart invariants failed: {', '.join(sorted(failed))}")

@@ -27,7 +27,7 @@ from gamelens.operators.typing import clean_reviews, typed_games
 from gamelens.session import use_utc
 from gamelens.sinks import fs
 from gamelens.sinks.lake import DEFAULT_MAX_ROWS, write_lake_games, write_lake_reviews
-from gamelens.sinks.tables import AppendTable, MonthTable
+from gamelens.sinks.tables import NULL_MONTH, AppendTable, MonthTable
 from gamelens.sources.csv_files import read_lake_games, read_lake_reviews, read_landing_reviews
 from gamelens.sources.keyed_json import read_keyed_json
 
@@ -140,12 +140,12 @@ def _append_batches(spark: SparkSession, table: AppendTable, load_id: str,
 
 
 def load_reviews_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                       mixed_layouts: bool = False, parallelism: int = 4) -> list[dict]:
+                       mixed_layouts: bool = True, parallelism: int = 4) -> list[dict]:
     """Append every lake batch not yet committed under `load_id` to the reviews table.
 
     Each batch is conformed to the declared schema by column name and appended by its own
     job, partitioned by month of creation (NULL month kept). A restarted load with the same
-    `load_id` skips committed batches; output of an interrupted attempt is never committed.
+    `load_id` skips committed batches. `mixed_layouts` is as in `read_lake_reviews`; output of an interrupted attempt is never committed.
     """
     use_utc(spark)
     return _append_batches(
@@ -155,7 +155,7 @@ def load_reviews_table(spark: SparkSession, lake_dir: str, table: AppendTable, l
 
 
 def load_games_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                     on_error: str = "null", parallelism: int = 4) -> list[dict]:
+                     on_error: str = "fail", parallelism: int = 4) -> list[dict]:
     """Append every catalogue lake batch to the ten-column games table.
 
     Text equal to a missing-value token becomes NULL and release dates are parsed;
@@ -174,10 +174,14 @@ TABLE_SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("rows_total", T.LongType())])
 
 
-def lake_to_tables(spark: SparkSession, wh: Warehouse, load_id: str | None = None) -> DataFrame:
-    """Load the games table, then the reviews table; one summary row per table."""
+def lake_to_tables(spark: SparkSession, wh: Warehouse, load_id: str | None = None,
+                   on_error: str = "fail") -> DataFrame:
+    """Load the games table, then the reviews table; one summary row per table.
+
+    `on_error="null"` turns unreadable release dates into NULL instead of failing.
+    """
     load_id = load_id or uuid.uuid4().hex
-    games = load_games_table(spark, wh.game_lake, wh.games, load_id)
+    games = load_games_table(spark, wh.game_lake, wh.games, load_id, on_error)
     reviews = load_reviews_table(spark, wh.review_lake, wh.reviews, load_id)
     rows = [("games", sum(r["rows"] for r in games), wh.games.total_rows(spark)),
             ("reviews", sum(r["rows"] for r in reviews), wh.reviews.total_rows(spark))]
@@ -195,33 +199,55 @@ def build_fact(reviews: DataFrame, games: DataFrame, publish_views: bool = True)
     return build_review_fact(staged_r.drop("rn"), named_games(staged_g))
 
 
+def refresh_mart(spark: SparkSession, wh: Warehouse, keys: DataFrame | None = None,
+                 meta: dict | None = None, check: bool = True) -> list[str]:
+    """Rebuild the mart months whose fact month has changed since; return them.
+
+    The mart's manifest names the fact folder that each month was built from, so a refresh
+    that stopped between fact and mart is made up for by the next one. With `check`, the laws
+    of the mart are tested on the written rows, which stay hidden if one is broken; `keys`
+    (steamid, appid) are the reviews the whole fact must hold.
+    """
+    fact = wh.fact.manifest(spark)["months"]
+    built = wh.mart.manifest(spark)["meta"].get("built_from", {})
+    stale = sorted(m for m in fact.keys() | built.keys() if fact.get(m) != built.get(m))
+    if not stale:
+        return []
+    rows = wh.fact.read(spark, stale)
+
+    def lawful(mart: DataFrame) -> None:
+        whole = keys if keys is not None and set(stale) >= fact.keys() else rows
+        assert_invariants(mart_invariants(spark, whole, rows, mart))
+
+    wh.mart.replace_months(spark, monthly_game_metrics(rows),
+                           [None if m == NULL_MONTH else m for m in stale],
+                           meta=dict(meta or {}, built_from=fact), check=lawful if check else None)
+    return stale
+
+
 def tables_to_marts(spark: SparkSession, wh: Warehouse, check: bool = True) -> DataFrame:
     """Refresh the staged views, rebuild the fact, then rebuild the mart; return the mart.
 
     The fact is written once (partitioned by month, sorted within months by recommended,
     game_genre, game_name) and the mart is aggregated from the written fact, so staging and
-    the join run once. With `check`, the refresh fails if a mart law is broken.
+    the join run once. With `check`, the refresh fails, and the old mart stays, if a mart law is broken.
     """
     use_utc(spark)
     reviews = wh.reviews.read(spark)
     fact = build_fact(reviews, wh.games.read(spark))
     wh.fact.replace_all(spark, fact, sort_by=FACT_SORT)
-    written = wh.fact.read(spark)
-    wh.mart.replace_all(spark, monthly_game_metrics(written))
-    mart = wh.mart.read(spark)
-    if check:
-        assert_invariants(mart_invariants(spark, reviews.select("steamid", "appid"), written,
-                                          mart))
-    return mart
+    refresh_mart(spark, wh, reviews.select("steamid", "appid"), check=check)
+    return wh.mart.read(spark)
 
 
-def end_to_end_refresh(spark: SparkSession, landing_dir: str, wh: Warehouse) -> DataFrame:
+def end_to_end_refresh(spark: SparkSession, landing_dir: str, wh: Warehouse,
+                       on_error: str = "fail") -> DataFrame:
     """Landing files to lake, lake to tables, tables to marts; each stage after the last.
 
     An exception in a stage propagates, so later stages never run on partial input.
     """
     source_to_lake(spark, landing_dir, wh)
-    lake_to_tables(spark, wh)
+    lake_to_tables(spark, wh, on_error=on_error)
     return tables_to_marts(spark, wh)
 
 

@@ -6,6 +6,8 @@ by Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,13 +35,24 @@ def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it already exists, so commits never overwrite."""
+    """Create a small UTF-8 file; fails if it already exists, so commits never overwrite.
+
+    The text is written under a hidden name and then renamed, so a reader never sees a part.
+    """
     fs, p = _fs_path(spark, path)
-    stream = fs.create(p, False)
+    jvm = spark.sparkContext._jvm
+    partial = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    stream = fs.create(partial, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    modes = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(modes, 1)
+    options[0] = modes.NONE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(partial), fs.makeQualified(p), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,15 @@ def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9._-]", "_", name)
 
 
+def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows with a partition value to tasks by ranges of that value, then `columns`.
+
+    A task holds few partition values, so there are about as many files as tasks and values
+    together, and a busy value is split by the columns. Adaptive execution merges small ranges.
+    """
+    return rows.repartitionByRange(MONTH, *columns)
+
+
 class AppendTable:
     """An append-only table of committed batches, optionally partitioned by month."""
 
@@ -70,11 +79,13 @@ class AppendTable:
         obs = Observation()
         metrics = [F.count(F.lit(1)).alias("rows")]
         if self.month_of:
-            rows = rows.withColumn(MONTH, month_key(self.month_of))
+            rows = in_ranges(rows.withColumn(MONTH, month_key(self.month_of)),
+                             self.schema.fieldNames()[0])
             metrics.append(F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
                            .alias("months"))
         rows = rows.observe(obs, *metrics)
         if self.month_of:
+            # Observed rows come after the exchange, which may read its input twice.
             rows.write.partitionBy(MONTH).mode("errorifexists").parquet(path)
             months = sorted(obs.get["months"])
             folders = {m: MonthTable._folder(path, None if m == NULL_MONTH else m)
@@ -140,15 +151,13 @@ class ManifestTable:
         return json.loads(fs.read_text(spark, f"{self.root}/_manifests/{names[-1]}"))
 
     def _write(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str],
-               max_rows: int | None) -> tuple[str, list[str | None]]:
+               max_rows: int | None, check: Callable[[DataFrame], None] | None) -> tuple[str, list[str | None]]:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         rows = df.select(*self.schema.fieldNames()).withColumn(MONTH, self.partition_value())
+        # The first column splits rows whose sort keys are equal, such as a hot game's.
+        rows = in_ranges(rows, *sort_by, self.schema.fieldNames()[0])
         if sort_by:
-            # Rebalance on (partition value, sort keys): adaptive execution sizes the tasks to
-            # its advisory partition size and splits a hot key, so a busy month spreads over
-            # many tasks whatever the data volume; each written file is sorted by the keys.
-            rows = rows.hint("rebalance", MONTH, *sort_by).sortWithinPartitions(
-                MONTH, *sort_by)
+            rows = rows.sortWithinPartitions(MONTH, *sort_by)
         obs = Observation()
         rows = rows.observe(obs, F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
                             .alias("months"))
@@ -157,6 +166,8 @@ class ManifestTable:
             writer = writer.option("maxRecordsPerFile", max_rows)
         writer.parquet(path)
         months = [None if m == NULL_MONTH else m for m in obs.get["months"]]
+        if check:
+            check(spark.read.schema(self.schema).parquet(path))
         return path, months
 
     @staticmethod
@@ -170,22 +181,27 @@ class ManifestTable:
         return manifest
 
     def replace_all(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str] = (),
-                    meta: dict | None = None, max_rows: int | None = None) -> dict:
-        """Publish `df` as the whole table; partitions absent from `df` disappear."""
+                    meta: dict | None = None, max_rows: int | None = None,
+                    check: Callable[[DataFrame], None] | None = None) -> dict:
+        """Publish `df` as the whole table; partitions absent from `df` disappear.
+
+        `check` gets the written rows before they are published, and raises to stop that.
+        """
         current = self.manifest(spark)
-        path, months = self._write(spark, df, sort_by, max_rows)
+        path, months = self._write(spark, df, sort_by, max_rows, check)
         folders = {(m if m is not None else NULL_MONTH): self._folder(path, m) for m in months}
         return self._publish(spark, folders, meta or {}, current["version"])
 
     def replace_months(self, spark: SparkSession, df: DataFrame, months: Iterable[str | None],
                        sort_by: Sequence[str] = (), meta: dict | None = None,
-                       max_rows: int | None = None) -> dict:
+                       max_rows: int | None = None,
+                       check: Callable[[DataFrame], None] | None = None) -> dict:
         """Publish new contents for the listed partitions only; every other partition keeps
         its folder byte for byte. `df` must hold only rows of the listed partitions; a listed
-        partition without rows disappears."""
+        partition without rows disappears. `check` is as in `replace_all`."""
         current = self.manifest(spark)
         keys = {m if m is not None else NULL_MONTH for m in months}
-        path, written = self._write(spark, df, sort_by, max_rows)
+        path, written = self._write(spark, df, sort_by, max_rows, check)
         stray = {m if m is not None else NULL_MONTH for m in written} - keys
         if stray:
             raise ValueError(f"rows outside the refreshed partitions: {sorted(stray)}")

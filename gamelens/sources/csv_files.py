@@ -111,6 +111,10 @@ def _reader(spark: SparkSession, options: dict, recursive: bool):
     return reader
 
 
+# Digits, then at most a point and zeros.
+_INTEGER = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
+
+
 def conform(text_frame: DataFrame, schema: T.StructType,
             empty_text_is_null: bool = True) -> DataFrame:
     """Bind text columns by name and cast them to `schema`; extra columns are dropped.
@@ -119,7 +123,7 @@ def conform(text_frame: DataFrame, schema: T.StructType,
     `empty_text_is_null` is false, when text keeps its exact characters, the empty string
     included); a value that does not fit
     its type fails the job when it is read. Integer text goes through DECIMAL, so `3.0` reads
-    as 3, every digit of a 17-digit id is kept, and `3.5` fails. The steps are separate
+    as 3, every digit of a 17-digit id is kept, and any other fraction fails, however small. The steps are separate
     projections so each intermediate value is computed once per row.
     """
     missing = [f.name for f in schema.fields if f.name not in text_frame.columns]
@@ -147,7 +151,7 @@ def conform(text_frame: DataFrame, schema: T.StructType,
     for f in fields:
         c, src = F.col(f.name), F.col(f"_t_{f.name}")
         if isinstance(f.dataType, T.LongType):
-            bad.append(F.when(src.isNotNull() & (c.isNull() | (c != F.floor(c))),
+            bad.append(F.when(src.isNotNull() & (c.isNull() | ~src.rlike(_INTEGER)),
                               F.concat(F.lit(f"not an integer in {f.name}: "), src)))
             out.append(c.cast("bigint").alias(f.name))
         elif isinstance(f.dataType, (T.BooleanType, T.DoubleType)):
