@@ -164,11 +164,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token file set: doc_id, start (ids before it in the set) and ids (bytes)."""
     blocks = spark.read.schema(_BLOCK).parquet(path)
-    # One row a part, and a part is a task's output: few rows however many documents.
+    # One row a part, and a part is a task's output: few and short rows however many documents,
+    # so they are sent to the blocks and the ids stay where they are read.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = blocks.join(starts, "part").withColumn("first", F.col("first") + F.col("before"))
+    placed = blocks.join(F.broadcast(starts), "part").withColumn("first", F.col("first") + F.col("before"))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
