@@ -16,6 +16,8 @@ MAX_BITS = 2
 SEED = 42
 # Fingerprints that place the vantage points; every fingerprint is then searched.
 SAMPLE = 1 << 16
+# A shard should not hold many more fingerprints than this (32 MB), as one task searches it.
+SHARD = 1 << 22
 # Shingles of a long text are hashed in runs of this many, to bound memory.
 _RUN = 1 << 17
 
@@ -54,19 +56,32 @@ def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
+def shard_sample(ranks: np.ndarray, size: int = SAMPLE) -> int:
+    """How many fingerprints of the sample a shard may have, so that SHARD of all fit in it.
+
+    `ranks` are the sample's hashes, the lowest of all in signed 64-bit integers: the range they
+    fill tells how many there are. Small tables are cut into about 64 shards for parallel work.
+    """
+    every = len(ranks)
+    if every >= size:
+        every = int(every * 2.0 ** 64 / (float(ranks.max()) + 2.0 ** 63 + 1))
+    return max(16, min(size // 64, size * SHARD // max(every, 1)))
+
+
 def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(node, root) for the distinct values of column `fingerprint` that have a near one.
 
     Two fingerprints link at `max_bits` or fewer differing bits; root names the group. A tree
-    over a bounded sample cuts the space into shards with overlapping borders; each shard is
-    searched exactly by a tree of its own. Only distinct fingerprints are searched, so copies
+    over a bounded sample cuts the space into shards with overlapping borders, more of them for
+    more fingerprints; each shard is searched exactly by a tree of its own. Only distinct fingerprints are searched, so copies
     cost nothing, and a shard returns fewer links than it has members.
     """
     spark = fingerprints.sparkSession
     every = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
     sample = (every.select("fingerprint", F.xxhash64("fingerprint").alias("rank"))
-              .orderBy("rank").limit(SAMPLE).toArrow()["fingerprint"].to_numpy())
-    nodes = vptree.build(sample.astype(np.int64).view(np.uint64), max_bits, SAMPLE // 64)
+              .orderBy("rank").limit(SAMPLE).toArrow())
+    points = sample["fingerprint"].to_numpy().astype(np.int64).view(np.uint64)
+    nodes = vptree.build(points, max_bits, shard_sample(sample["rank"].to_numpy()))
 
     def place(batches):
         for batch in batches:

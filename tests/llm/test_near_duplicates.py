@@ -65,6 +65,14 @@ def test_tree_finds_every_group():
     assert _groups(len(points), found) == _groups(len(points), near)
 
 
+def test_shards_shrink_as_fingerprints_grow():
+    every = 2.0 ** 64
+    for count, expected in ((10 ** 5, 1024), (10 ** 9, 274), (10 ** 12, 16)):
+        ranks = -2.0 ** 63 + every / count * np.arange(simhash.SAMPLE)
+        assert abs(simhash.shard_sample(ranks) - expected) <= 1
+    assert simhash.shard_sample(np.empty(0)) == 1024
+
+
 def test_near_duplicates_names_the_least_id(spark, odd, empty):
     prints = odd.select("doc_id", simhash.fingerprint(F.col("text")).alias("fingerprint"))
     rows = simhash.near_duplicates(prints).collect()
