@@ -15,11 +15,12 @@ from gamelens.jobs.warehouse_sql import GAME_COLUMNS, with_parts
 from gamelens.operators import catalog
 from gamelens.operators.dedup import REVIEW_KEYS, REVIEW_ORDER
 from gamelens.operators.merge import merge_greatest, merge_replace
-from gamelens.operators.typing import clean_reviews
-from gamelens.plans.incremental import build_from, refresh_months
+from gamelens.operators.staging import named_games, stage_games
+from gamelens.operators.typing import clean_reviews, typed_games
+from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_months
 from gamelens.plans.pipeline import Warehouse
 from gamelens.session import scratch_path, use_utc
-from gamelens.sinks.tables import BucketTable
+from gamelens.sinks.tables import BucketTable, month_key
 from gamelens.sources import tables
 
 
@@ -97,6 +98,29 @@ def incremental_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.mart.read(spark)
 
 
+def catalogue_change_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with the first catalogue crawl alone, then refresh the months that later ones change.
+
+    Returns the mart; `rebuilt` marks the rows of the months that were rebuilt. Crawls without a
+    landing time count as last.
+    """
+    use_utc(spark)
+    entries = tables.game_records(spark, data_dir)
+    landed = (tables.landing_files(spark, data_dir).groupBy(F.col("file_name").alias("catalog_file"))
+              .agg(F.min("landed_at").alias("landed_at")))
+    first = (entries.select("catalog_file").distinct().join(landed, "catalog_file", "left")
+             .orderBy(F.asc_nulls_last("landed_at"), "catalog_file").limit(1)
+             .select("catalog_file"))
+    before = entries.join(F.broadcast(first), "catalog_file", "left_semi")
+    wh = Warehouse(scratch_path(spark, "catalogue-change"))
+    build_from(spark, wh, model.typed_review_rows(spark, data_dir),
+               named_games(stage_games(typed_games(before, on_error="null"))))
+    changed = refresh_catalogue(spark, wh, model.named(spark, data_dir))
+    month = F.coalesce(month_key("created_at"), F.lit("none"))
+    return wh.mart.read(spark).withColumn(
+        "rebuilt", month.isin([m or "none" for m in changed]))
+
+
 UPSERT_REVIEWS_SQL = with_parts("staged_reviews", select="""
 SELECT steamid, appid, voted_up, votes_up, votes_funny, weighted_vote_score, playtime_forever,
        playtime_at_review, num_games_owned, num_reviews, review, timestamp_created,
@@ -138,3 +162,16 @@ SELECT entry_key, newer_file, field, older_file FROM (
   WHERE older_file IS NOT NULL) d"""
 
 INCREMENTAL_MONTH_REFRESH_SQL = with_parts("mart", select="SELECT * FROM mart")
+
+CATALOGUE_CHANGE_REFRESH_SQL = with_parts("mart", "crawl_rows", select="""
+, first_games AS (
+  SELECT appid, name, genre, release_date FROM crawl_rows
+  WHERE name IS NOT NULL AND catalog_file = (
+    SELECT catalog_file FROM crawl_rows ORDER BY landed_at, catalog_file LIMIT 1)),
+changed AS (
+  SELECT DISTINCT date_trunc('month', f.timestamp_created) AS month
+  FROM review_fact f LEFT JOIN first_games g ON f.appid = g.appid
+  WHERE f.game_name IS DISTINCT FROM g.name OR f.game_genre IS DISTINCT FROM g.genre
+     OR f.game_release_date IS DISTINCT FROM g.release_date)
+SELECT mart.*, EXISTS (SELECT 1 FROM changed WHERE month IS NOT DISTINCT FROM created_at) AS rebuilt
+FROM mart""")

@@ -97,6 +97,16 @@ def glob_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in found if s.isFile())
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files without content that match a path or glob, or lie in such a folder."""
+    fs, p = _fs_path(spark, pattern)
+    found = []
+    for status in fs.globStatus(p) or []:
+        inside = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        found += [s.getPath() for s in inside if s.isFile() and not s.getLen()]
+    return sorted(f.toString() for f in found if not f.getName().startswith(("_", ".")))
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 text file, without its line break; None for an empty file."""
     fs, p = _fs_path(spark, path)

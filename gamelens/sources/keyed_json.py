@@ -1,34 +1,126 @@
 """Reader for catalogue files: each file is one JSON object mapping an entry key to a record.
 
-Schema inference would turn every key into a column, so the object is parsed as a map from
-key to the declared record type and exploded into one row per key. A file is parsed whole by
-one task (a JSON object cannot be split), so parallelism comes from the number of files.
+Schema inference would turn every key into a column, and a file can be larger than a task's
+memory. So a file is read as the pieces between closing braces, one task puts the pieces of a
+file together into its entries, holding one entry at a time, and Spark parses the entries in
+parallel.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelens import schemas
+from gamelens.sinks import fs
+
+_ESCAPE = re.compile(rb"\\.", re.DOTALL)
+# Entries are handed on when this many, or so many bytes, have been put together.
+_ENTRIES, _BYTES = 1000, 8 << 20
+
+
+class EntrySplitter:
+    """Puts the pieces of one keyed JSON file together into objects of one or few entries."""
+
+    def __init__(self, name: str, size: int):
+        self.name, self.size = name, size
+        self.read = self.depth = 0
+        self.in_text = self.started = False
+        self.held: list[bytes] = []
+
+    def _fail(self) -> None:
+        raise ValueError(f"catalogue file is not a JSON object: {self.name}")
+
+    def add(self, piece: bytes) -> bytes | None:
+        """Take what stands before the next closing brace; return the entries that it completes."""
+        self.read += len(piece) + 1
+        if self.read <= self.size:
+            piece += b"}"
+        if self.started and not self.depth:
+            return self._fail() if piece.strip() else None
+        self.held.append(piece)
+        # Quotes cut the piece into parts outside and inside of JSON strings, in turn.
+        parts = _ESCAPE.sub(b"", piece).split(b'"')
+        for part in parts[self.in_text::2]:
+            self.depth += part.count(b"{") - part.count(b"}")
+        self.in_text ^= len(parts) % 2 == 0
+        if self.in_text or self.depth > 1:
+            return None
+        return self._entries()
+
+    def _entries(self) -> bytes | None:
+        body = b"".join(self.held).strip()
+        self.held = []
+        if self.depth == 0:
+            if not body.endswith(b"}"):
+                self._fail()
+            body = body[:-1].rstrip()
+        if self.started and not body:
+            return None
+        if body[:1] != (b"," if self.started else b"{"):
+            self._fail()
+        self.started = True
+        return b"{" + body[1:] + b"}"
+
+    def end(self) -> None:
+        """Fail if the file stopped before its object was closed."""
+        if self.depth or not self.started:
+            self._fail()
+
+
+def _split_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    splitter, names, entries, held = None, [], [], 0
+    for batch in batches:
+        for path, name, size, piece in zip(*(batch[c] for c in ("path", "name", "size", "piece"))):
+            if splitter is None or path != current:
+                if splitter:
+                    splitter.end()
+                current, splitter = path, EntrySplitter(name.as_py(), size.as_py())
+            found = splitter.add(piece.as_py())
+            if found:
+                names.append(splitter.name)
+                entries.append(found.decode("utf-8"))
+                held += len(found)
+            if len(entries) >= _ENTRIES or held >= _BYTES:
+                yield pa.record_batch([pa.array(names), pa.array(entries)], ["name", "entries"])
+                names, entries, held = [], [], 0
+    if splitter:
+        splitter.end()
+    if entries:
+        yield pa.record_batch([pa.array(names), pa.array(entries)], ["name", "entries"])
 
 
 def read_keyed_json(spark: SparkSession, paths: str | list[str],
                     record: T.StructType = schemas.GAME_RECORD) -> DataFrame:
     """One row per top-level key of every file: catalog_file, entry_key, then the record.
 
-    Fields missing from a record are NULL. A truncated or malformed file fails the job
-    (FAILFAST parsing; a file that is not an object parses to NULL and is rejected too).
+    Fields missing from a record are NULL. An empty, truncated or malformed file fails the job.
     """
-    path_list = [paths] if isinstance(paths, str) else paths
-    files = spark.read.text(path_list, wholetext=True).select(
-        F.col("_metadata.file_name").alias("catalog_file"),
-        F.from_json("value", T.MapType(T.StringType(), record),
-                    {"mode": "FAILFAST"}).alias("_entries"))
-    checked = files.withColumn("_entries", F.when(F.col("_entries").isNull(), F.raise_error(
-        F.concat(F.lit("catalogue file is not a JSON object: "), F.col("catalog_file"))))
-        .otherwise(F.col("_entries")))
-    entries = checked.select("catalog_file", F.explode("_entries").alias("entry_key", "_r"))
-    return entries.select("catalog_file", "entry_key",
-                          *[F.col(f"_r.{f.name}").alias(f.name) for f in record.fields])
+    # Spark skips files without content, so they are found by their length.
+    for path in [paths] if isinstance(paths, str) else paths:
+        if empty := fs.empty_files(spark, path):
+            raise ValueError(f"catalogue file is not a JSON object: {empty[0]}")
+    meta = "_metadata"
+    pieces = (spark.read.option("lineSep", "}").text(paths)
+              .select(F.col(f"{meta}.file_path").alias("path"),
+                      F.col(f"{meta}.file_name").alias("name"),
+                      F.col(f"{meta}.file_size").alias("size"),
+                      F.col(f"{meta}.file_block_start").alias("block"),
+                      F.monotonically_increasing_id().alias("at"),
+                      F.col("value").cast("binary").alias("piece"))
+              .repartition("path").sortWithinPartitions("path", "block", "at"))
+    texts = (pieces.select("path", "name", "size", "piece")
+             .mapInArrow(_split_entries, "name string, entries string")
+             .hint("rebalance"))
+    parsed = F.from_json("entries", T.MapType(T.StringType(), record), {"mode": "FAILFAST"})
+    checked = F.coalesce(parsed, F.raise_error(F.concat(
+        F.lit("catalogue file is not a JSON object: "), F.col("name"))))
+    rows = texts.select(F.col("name").alias("catalog_file"),
+                        F.explode(checked).alias("entry_key", "_r"))
+    return rows.select("catalog_file", "entry_key",
+                       *[F.col(f"_r.{f.name}").alias(f.name) for f in record.fields])

@@ -15,7 +15,7 @@ from gamelens.jobs import model
 from gamelens.operators.mart import monthly_game_metrics
 from gamelens.operators.staging import named_games
 from gamelens.plans import pipeline
-from gamelens.plans.incremental import build_from, refresh_months
+from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_months
 from gamelens.sinks import fs
 from gamelens.sources.csv_files import conform
 from gamelens.streaming.reviews import landed_review_stream
@@ -91,6 +91,24 @@ def test_older_version_leaves_every_month_alone(spark, named, tmp_path):
     assert before == (wh.fact.manifest(spark)["months"], wh.mart.manifest(spark)["months"])
 
 
+def test_renamed_game_moves_in_its_months_only(spark, named, tmp_path):
+    def game(name):
+        values = {"appid": 1, "name": name}
+        return spark.createDataFrame([tuple(map(values.get, schemas.GAME_COLUMNS))],
+                                     schemas.GAMES)
+
+    wh = pipeline.Warehouse(str(tmp_path))
+    other = _reviews(spark, (2, 2, 1, True)).withColumn("appid", F.lit(2).cast("long"))
+    build_from(spark, wh, _reviews(spark, (1, 1, 1, True)).unionByName(other), game("Old"))
+    before = wh.fact.manifest(spark)["months"]
+    assert refresh_catalogue(spark, wh, game("New")) == ["2022-01"]
+    after = wh.fact.manifest(spark)
+    assert {m for m in before if before[m] != after["months"][m]} == {"2022-01"}
+    assert {r.game_name for r in wh.mart.read(spark).collect()} == {"New", None}
+    assert refresh_catalogue(spark, wh, game("New")) == []
+    assert wh.fact.manifest(spark) == after
+
+
 def test_broken_mart_is_never_published(spark, named, tmp_path, monkeypatch):
     wh = pipeline.Warehouse(str(tmp_path))
     build_from(spark, wh, _reviews(spark, (1, 1, 1, True)), named)
