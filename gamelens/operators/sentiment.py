@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -57,14 +58,7 @@ def score_sentiment(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame) -> float:
-    """AUC of p_good against label, from a distributed rank statistic (ties averaged)."""
-    from pyspark.sql import Window
-    ranked = scored.withColumn("_r", F.avg(F.row_number().over(Window.orderBy("p_good")))
-                               .over(Window.partitionBy("p_good")))
-    stats = ranked.agg(F.sum(F.when(F.col("label"), F.col("_r"))).alias("rank_sum"),
-                       F.count_if(F.col("label")).alias("pos"),
-                       F.count_if(~F.col("label")).alias("neg")).first()
-    pos, neg = stats["pos"], stats["neg"]
-    if not pos or not neg:
-        return float("nan")
-    return (stats["rank_sum"] - pos * (pos + 1) / 2) / (pos * neg)
+    """Exact AUC of p_good against label."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_good", labelCol="target",
+                                              metricName="areaUnderROC", numBins=0)
+    return evaluator.evaluate(scored.select("p_good", F.col("label").cast("double").alias("target")))

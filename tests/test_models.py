@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from gamelens.jobs import model, models
-from gamelens.operators.cooccurrence import block_pair_counter
+from gamelens.operators import recommend
+from gamelens.operators.cooccurrence import block_pair_counter, co_recommended_pairs
 from gamelens.operators.sentiment import area_under_roc
 
 
@@ -18,7 +19,7 @@ def test_block_pair_counter_matches_brute_force():
     rng = np.random.default_rng(3)
     s = np.r_[rng.integers(0, 40, 500), [7] * 30]      # one reviewer with many games
     a = np.r_[rng.integers(0, 30, 500), np.arange(30)] * 1000 + 11
-    pdf = pd.DataFrame({"steamid": s, "appid": a})
+    pdf = pd.DataFrame({"steamid": s, "part": 0, "appid": a, "paired": True})
     got = block_pair_counter(chunk_pairs=5)(pdf)
     want = collections.Counter()
     for _, grp in pdf.drop_duplicates().groupby("steamid"):
@@ -27,6 +28,26 @@ def test_block_pair_counter_matches_brute_force():
     assert dict(((r.appid_a, r.appid_b), r.reviewers) for r in got.itertuples()) == dict(want)
 
 
+def test_pairs_of_a_heavy_reviewer_are_split(spark):
+    rows = [(1, g) for g in range(60)] + [(2, g) for g in range(0, 60, 2)] + [(3, 4), (None, 4)]
+    edges = spark.createDataFrame(rows, "steamid long, appid long")
+    found = {(r.appid_a, r.appid_b): r.reviewers
+             for r in co_recommended_pairs(edges, 1, block_pairs=100).collect()}
+    assert found == {(a, b): 2 if a % 2 == b % 2 == 0 else 1
+                     for a, b in itertools.combinations(range(60), 2)}
+
+
+def test_small_game_blocks_find_the_same_games(spark, small, monkeypatch):
+    ratings = recommend.implicit_ratings(model.staged_reviews(
+        spark, small, keep=("voted_up", "playtime_forever")))
+    whole = {(r.steamid, r.rank): round(r.score, 4) for r in recommend.recommend(ratings).collect()}
+    monkeypatch.setattr(recommend, "MAX_BROADCAST_BYTES", 1 << 13)
+    monkeypatch.setattr(recommend, "MAX_SCORES", 100)
+    parts = {(r.steamid, r.rank): round(r.score, 4) for r in recommend.recommend(ratings).collect()}
+    assert whole.keys() == parts.keys()
+    assert max(abs(whole[key] - parts[key]) for key in whole) < 1e-2
+
+
 def test_sentiment_model_auc(spark, data_root):
     scored = models.review_sentiment_model(spark, f"{data_root}/sf0.01")
     assert scored.where((F.col("p_good") < 0) | (F.col("p_good") > 1)).count() == 0
@@ -43,15 +64,14 @@ def test_recommendations_exclude_reviewed_games(spark, small):
 
 
 def test_recommender_recovers_held_out_games(spark, data_root):
-    from gamelens.operators.recommend import implicit_ratings, recommend
     staged = model.staged_reviews(spark, f"{data_root}/sf0.01",
                                   keep=("voted_up", "playtime_forever"))
-    ratings = implicit_ratings(staged).cache()
+    ratings = recommend.implicit_ratings(staged).cache()
     held = ratings.where((F.col("rating") > 0)
                          & (F.pmod(F.xxhash64("steamid", "appid"), F.lit(5)) == 0))
     train = ratings.join(held.select("steamid", "appid"), ["steamid", "appid"], "left_anti")
     active = train.groupBy("steamid").count().where("count >= 2").select("steamid")
     held = held.join(active, "steamid")
-    hits = recommend(train, k=10).join(held, ["steamid", "appid"]).count()
+    hits = recommend.recommend(train, k=10).join(held, ["steamid", "appid"]).count()
     random_rate = 10 / train.select("appid").distinct().count()
     assert hits / held.count() >= 3 * random_rate
