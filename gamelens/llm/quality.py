@@ -114,14 +114,14 @@ def fit(labelled: DataFrame, max_rows: int = 12_000, cost: float = 1.0,
         epochs: int = 30) -> QualityModel | None:
     """Fit on `labelled` (doc_id, text, quality), on at most `max_rows` texts.
 
-    More texts than that are sampled by a hash of their id. Null labels are ignored; a null text
-    counts as empty. Every fifth text sets the score curve only. Without both classes there is
+    More texts than that are sampled by a hash of their id, and a repeated id counts once. Null
+    labels are ignored; a null text counts as empty. Every fifth text sets the score curve only. Without both classes there is
     no model (None).
     """
     rank = F.xxhash64(F.col("doc_id").cast("string"))
     sample = (labelled.where(F.col("quality").isNotNull())
               .select(rank.alias("rank"), "text", (F.col("quality") > 0).alias("good")))
-    chosen = sample.select("rank").orderBy("rank").limit(max_rows).agg(F.max("rank")).first()[0]
+    chosen = sample.select("rank").distinct().orderBy("rank").limit(max_rows).agg(F.max("rank")).first()[0]
     if chosen is None:
         return None
 
@@ -132,7 +132,10 @@ def fit(labelled: DataFrame, max_rows: int = 12_000, cost: float = 1.0,
             yield pa.record_batch({"rank": batch["rank"], "good": batch["good"],
                                    "grams": pa.array(sets, pa.list_(pa.int32()))})
 
-    table = (sample.where(F.col("rank") <= chosen)
+    once = (sample.where(F.col("rank") <= chosen)
+            .groupBy("rank").agg(F.min(F.struct("good", "text")).alias("row"))
+            .select("rank", "row.*"))
+    table = (once
              .mapInArrow(grams, "rank long, good boolean, grams array<int>").toArrow())
     table = table.sort_by([("rank", "ascending"), ("good", "ascending")])
     rows = [g.values.to_numpy() for g in table["grams"]]
