@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to as many characters as text."""
+    """Token ids of each reading of a document, and the text that they decode to."""
     ids = bpe.encode(F.col("text"), jobs.tokenizer_path())
     return (docs.select("doc_id", "source", ids.alias("ids"))
             .withColumn("n_tokens", F.size("ids").cast("long"))

@@ -73,8 +73,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
 
     Two fingerprints link at `max_bits` or fewer differing bits; root names the group. A tree
     over a bounded sample cuts the space into shards with overlapping borders, more of them for
-    more fingerprints; each shard is searched exactly by a tree of its own. Only distinct fingerprints are searched, so copies
-    cost nothing, and a shard returns fewer links than it has members.
+    more fingerprints; each shard is searched exactly by a tree of its own. Only distinct
+    fingerprints are searched, so copies cost nothing, and a shard returns fewer links than it
+    has members.
     """
     spark = fingerprints.sparkSession
     every = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
