@@ -102,10 +102,12 @@ def mix(documents: DataFrame, weight: Column | None = None) -> DataFrame:
     readings = F.col("__whole") + (
         (F.col("__order") <= F.col("__cut"))
         | F.coalesce(F.array_contains("__fill", F.col("__order")), F.lit(False))).cast("long")
+    # A source without words is not read; documents without words count as any others.
+    readings = F.when(F.col("__target") > 0, F.least(readings, F.lit(MAX_READINGS))).otherwise(0)
     at = _slice(F.col("__order"))
     first, last = F.get("__starts", at), F.get("__starts", at + 1)
     inside = F.col("__order") / F.lit(2.0 ** 64) * _SLICES + _SLICES / 2 - at
-    passes = F.when(readings > 0, F.sequence(F.lit(0).cast("long"), readings - 1)).otherwise(
+    passes = F.when(readings > 0, F.sequence(F.lit(0).cast("long"), readings.cast("long") - 1)).otherwise(
         F.array().cast("array<long>"))
     start, end = F.lit(2.0) - F.col("__weight") / 2, F.col("__weight") / 2
     start, end = F.greatest(start, F.lit(0.1)), F.greatest(end, F.lit(0.1))
@@ -135,7 +137,8 @@ def _plan(sizes: DataFrame, weight: Column) -> DataFrame:
     starts = F.aggregate(words_in, F.array(F.lit(0).cast("long")),
                          lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
     planned = targets(by_source, weight).withColumn("starts", starts).drop("by_slice")
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))
+                   ).otherwise(0)
     planned = (planned.withColumn("whole", whole.cast("long"))
                .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
     # The rest ends in one slice: the last that starts at or before it.

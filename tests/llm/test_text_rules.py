@@ -56,6 +56,15 @@ def test_mix_comes_near_each_target(spark, odd, empty):
     assert mixing.stream(mixing.mix(empty)).count() == 0
 
 
+def test_sources_without_words_are_not_read(spark, odd):
+    rows = [(1, "a b c", None, "x", 0), (2, "", None, "y", 0), (3, None, None, "y", 0),
+            (4, " ", None, None, 0), (5, "d " * 40, None, "x", 0)]
+    frame = spark.createDataFrame(rows, odd.schema)
+    times = {r.doc_id: len(r["__times"]) for r in mixing.mix(frame).collect()}
+    assert times == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1}
+    assert mixing.stream(mixing.mix(frame.where("source = 'y'"))).count() == 0
+
+
 def test_readings_follow_the_weight_schedule(spark):
     shares = spark.range(1, 100).select((F.col("id") / 100).alias("share"))
     due = mixing.due_time(F.col("share"), F.lit(1.5), F.lit(0.5))
@@ -109,3 +118,13 @@ def test_quality_of_held_out_documents(spark, data_root, odd, empty):
     scores = odd.select(quality.quality_score(F.col("text"), model)).collect()
     assert len(scores) == odd.count() and all(0 <= r[0] <= 1 for r in scores)
     assert quality.fit(empty.withColumn("quality", F.lit(1))) is None
+
+
+def test_a_repeated_id_does_not_fill_the_sample(spark):
+    rows = [(0, "same text again", 1)] * 500 + [
+        (i, "good words here" if i % 2 else "bad ## stuff", i % 2) for i in range(1, 60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(frame, max_rows=40)
+    scores = spark.createDataFrame([("good words here",), ("bad ## stuff",)], "text string").select(
+        quality.quality_score(F.col("text"), model)).collect()
+    assert scores[0][0] > 0.5 > scores[1][0]
