@@ -4,13 +4,13 @@
                   --tables_to_marts--> review fact + monthly mart
 
 Every stage is a set of lazy Spark plans executed by Spark; the driver only lists folders,
-loops over batches (files, not rows) and writes small commit records.
+loops over groups of files and writes small commit records.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,55 +118,48 @@ LOAD_REPORT = T.StructType([T.StructField("source_file", T.StringType()),
 
 def load_report(spark: SparkSession, records: list[dict]) -> DataFrame:
     """Row count and column types of each appended batch, as observed during its write."""
-    return spark.createDataFrame([(r["batch"], r["rows"], r["schema"]) for r in records],
-                                 LOAD_REPORT)
+    return spark.createDataFrame([(batch, rows, r["schema"]) for r in records
+                                  for batch, rows in r["batches"]], LOAD_REPORT)
 
 
-def _append_batches(spark: SparkSession, table: AppendTable, load_id: str,
-                    batches: dict[str, str], read, parallelism: int) -> list[dict]:
-    """Append every batch not yet committed under `load_id`, several jobs at a time.
-
-    Each batch is its own Spark job and commit, so batches finish independently; the commit
-    records, not the order of completion, decide what a reader sees.
-    """
-    done = table.committed(spark, load_id)
-    todo = [(b, f) for b, f in sorted(batches.items()) if b not in done]
-    if not todo:
-        return []
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(todo)))) as pool:
-        futures = [pool.submit(table.append, spark, read(folder), load_id, batch)
-                   for batch, folder in todo]
-        return [f.result() for f in futures]
+def _load_lake(spark: SparkSession, table: AppendTable, load_id: str, lake_dir: str,
+               read: Callable[[list[str]], DataFrame]) -> list[dict]:
+    """Append the lake's batches not yet committed; `read` keeps the column lake_file."""
+    folders = lake_batches(spark, lake_dir)
+    # File paths come percent-encoded, except for the plus sign.
+    path = F.url_decode(F.replace("lake_file", F.lit("+"), F.lit("%2B")))
+    inside = F.substring_index(F.regexp_replace(
+        path, rf"^.*?\Q{fs.plain_path(spark, lake_dir)}/\E", ""), "/", 1)
+    return table.load(spark, load_id, sorted(folders),
+                      lambda group: read([folders[batch] for batch in group]),
+                      F.regexp_replace(inside, "^[^=]*=", ""))
 
 
 def load_reviews_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                       mixed_layouts: bool = True, parallelism: int = 4) -> list[dict]:
+                       mixed_layouts: bool = True) -> list[dict]:
     """Append every lake batch not yet committed under `load_id` to the reviews table.
 
-    Each batch is conformed to the declared schema by column name and appended by its own
-    job, partitioned by month of creation (NULL month kept). A restarted load with the same
-    `load_id` skips committed batches. `mixed_layouts` is as in `read_lake_reviews`; output of an interrupted attempt is never committed.
+    Batches are conformed to the declared schema by column name and appended in groups,
+    partitioned by month of creation (NULL month kept). A restarted load with the same
+    `load_id` skips committed batches; output of an interrupted attempt is never committed.
+    `mixed_layouts` is as in `read_lake_reviews`.
     """
     use_utc(spark)
-    return _append_batches(
-        spark, table, load_id, lake_batches(spark, lake_dir),
-        lambda folder: read_lake_reviews(spark, folder, mixed_layouts=mixed_layouts),
-        parallelism)
+    return _load_lake(spark, table, load_id, lake_dir, lambda folders: read_lake_reviews(
+        spark, folders, mixed_layouts=mixed_layouts, with_file=True))
 
 
 def load_games_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                     on_error: str = "fail", parallelism: int = 4) -> list[dict]:
+                     on_error: str = "fail") -> list[dict]:
     """Append every catalogue lake batch to the ten-column games table.
 
     Text equal to a missing-value token becomes NULL and release dates are parsed;
     unreadable release dates fail the load unless `on_error="null"`.
     """
     use_utc(spark)
-    return _append_batches(
-        spark, table, load_id, lake_batches(spark, lake_dir),
-        lambda folder: typed_games(read_lake_games(spark, folder), on_error=on_error,
-                                   nested_as_json=False),
-        parallelism)
+    return _load_lake(spark, table, load_id, lake_dir, lambda folders: typed_games(
+        read_lake_games(spark, folders, with_file=True), on_error=on_error,
+        nested_as_json=False, carry=("lake_file",)))
 
 
 TABLE_SUMMARY = T.StructType([T.StructField("table_name", T.StringType()),

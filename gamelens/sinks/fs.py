@@ -17,6 +17,11 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The path without its scheme and host."""
+    return _fs_path(spark, path)[1].toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))

@@ -2,11 +2,11 @@
 
 Both layouts write data only through Spark and never delete or overwrite files in place:
 
-* `AppendTable` (the reviews and games tables): every batch is written by its own Spark job
-  into a fresh folder, then a small commit record names that folder. Readers see committed
-  batches only, so a load stopped half-way leaves nothing visible, and a restarted load skips
-  the batches it already committed. Appending the same batch under a new load id appends it
-  again, as a careless rerun does.
+* `AppendTable` (the reviews and games tables): groups of batches are written by one Spark job
+  each into a fresh folder, then a small commit record names that folder and its batches.
+  Readers see committed batches only, so a load stopped half-way leaves nothing visible, and a
+  restarted load skips the batches it already committed. Appending the same batch under a new
+  load id appends it again, as a careless rerun does.
 * `MonthTable` (the fact and the mart): data is partitioned by UTC month and published by an
   immutable, numbered manifest listing one folder per month. A full rebuild writes every month
   afresh; an incremental refresh writes only touched months and carries the folders of all
@@ -31,6 +31,9 @@ from gamelens.sinks import fs
 MONTH = "_month"
 NULL_MONTH = "null"
 _HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+_BATCH = "_batch"
+# Batches that one job of a load writes and commits together.
+BATCHES_PER_JOB = 64
 
 
 def month_key(ts: Column | str) -> Column:
@@ -64,52 +67,69 @@ class AppendTable:
 
     def committed(self, spark: SparkSession, load_id: str) -> set[str]:
         """Names of the batches committed under `load_id`."""
-        return {n[:-5] for n in fs.list_names(spark, self._commit_dir(load_id), dirs=False)
-                if n.endswith(".json")}
+        return {name for r in self.records(spark, load_id) for name, _ in r["batches"]}
 
-    def append(self, spark: SparkSession, df: DataFrame, load_id: str,
-               batch: str) -> dict:
-        """Write one batch and commit it; returns its commit record.
+    def load(self, spark: SparkSession, load_id: str, batches: Sequence[str],
+             read: Callable[[list[str]], DataFrame], batch_of: Column) -> list[dict]:
+        """Append the batches not yet committed under `load_id`; returns the new commit records.
 
-        The row count is observed during the write; no second pass over the batch.
+        `read` returns the rows of some batches, and `batch_of` the batch of each row. Every
+        BATCHES_PER_JOB batches are one job and one commit.
         """
-        batch = _safe(batch)
-        path = f"{self.root}/data/{_safe(load_id)}/{batch}/{uuid.uuid4().hex}"
-        rows = df.select(*self.schema.fieldNames())
-        obs = Observation()
+        done = self.committed(spark, load_id)
+        todo = [b for b in batches if b not in done]
+        groups = [todo[at:at + BATCHES_PER_JOB] for at in range(0, len(todo), BATCHES_PER_JOB)]
+        return [self._append(spark, read(group), load_id, group, batch_of) for group in groups]
+
+    def append(self, spark: SparkSession, df: DataFrame, load_id: str, batch: str) -> dict:
+        """Write one batch and commit it; returns its commit record."""
+        return self._append(spark, df, load_id, [batch], F.lit(batch))
+
+    def _append(self, spark: SparkSession, df: DataFrame, load_id: str, batches: list[str],
+                batch_of: Column) -> dict:
+        """Write the rows of `batches` and commit them together.
+
+        Rows are counted by batch during the write; no second pass. Commits of a load are
+        numbered, so of two loaders that run at once under one id, the later commit fails.
+        """
+        earlier = self.records(spark, load_id)
+        again = {name for r in earlier for name, _ in r["batches"]} & set(batches)
+        if again:
+            raise ValueError(f"already loaded under {load_id}: {', '.join(sorted(again))}")
+        path = f"{self.root}/data/{_safe(load_id)}/{uuid.uuid4().hex}"
+        rows = df.select(*self.schema.fieldNames(), batch_of.alias(_BATCH))
         metrics = [F.count(F.lit(1)).alias("rows")]
+        metrics += [F.count_if(F.col(_BATCH) == F.lit(name)).alias(f"rows_{i}")
+                    for i, name in enumerate(batches)]
         if self.month_of:
             rows = in_ranges(rows.withColumn(MONTH, month_key(self.month_of)),
                              self.schema.fieldNames()[0])
             metrics.append(F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
                            .alias("months"))
-        rows = rows.observe(obs, *metrics)
-        if self.month_of:
-            # Observed rows come after the exchange, which may read its input twice.
-            rows.write.partitionBy(MONTH).mode("errorifexists").parquet(path)
-            months = sorted(obs.get["months"])
-            folders = {m: MonthTable._folder(path, None if m == NULL_MONTH else m)
-                       for m in months}
-        else:
-            rows.write.mode("errorifexists").parquet(path)
-            folders = {"all": path}
-        record = {"batch": batch, "path": path, "rows": int(obs.get["rows"]),
-                  "folders": folders,
+        # Observed rows come after the exchange, which may read its input twice.
+        obs = Observation()
+        writer = rows.observe(obs, *metrics).drop(_BATCH).write.mode("errorifexists")
+        (writer.partitionBy(MONTH) if self.month_of else writer).parquet(path)
+        found = obs.get
+        counts = [(name, int(found[f"rows_{i}"])) for i, name in enumerate(batches)]
+        if sum(n for _, n in counts) != found["rows"]:
+            raise ValueError(f"rows outside the batches {', '.join(batches)}")
+        folders = ({m: MonthTable._folder(path, None if m == NULL_MONTH else m)
+                    for m in sorted(found["months"])} if self.month_of else {"all": path})
+        record = {"batches": counts, "rows": int(found["rows"]), "folders": folders,
                   "schema": ",".join(f"{f.name}:{f.dataType.simpleString()}"
                                      for f in self.schema.fields)}
-        fs.write_new_text(spark, f"{self._commit_dir(load_id)}/{batch}.json",
+        fs.write_new_text(spark, f"{self._commit_dir(load_id)}/{len(earlier) + 1:08d}.json",
                           json.dumps(record))
         return record
 
-    def records(self, spark: SparkSession) -> list[dict]:
-        """All commit records, one per committed batch of every load."""
-        out = []
-        for load in fs.list_names(spark, f"{self.root}/_commits", dirs=True):
-            for name in fs.list_names(spark, f"{self.root}/_commits/{load}", dirs=False):
-                if name.endswith(".json"):
-                    out.append(json.loads(fs.read_text(
-                        spark, f"{self.root}/_commits/{load}/{name}")))
-        return out
+    def records(self, spark: SparkSession, load_id: str | None = None) -> list[dict]:
+        """The commit records of one load, or of all."""
+        folders = ([self._commit_dir(load_id)] if load_id is not None else
+                   [f"{self.root}/_commits/{name}"
+                    for name in fs.list_names(spark, f"{self.root}/_commits", dirs=True)])
+        return [json.loads(fs.read_text(spark, f"{folder}/{name}")) for folder in folders
+                for name in fs.list_names(spark, folder, dirs=False) if name.endswith(".json")]
 
     def read(self, spark: SparkSession, months: Iterable[str | None] | None = None) -> DataFrame:
         """The committed rows; `months` restricts a month-partitioned table to those months,

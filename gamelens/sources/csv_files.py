@@ -182,28 +182,32 @@ def read_landing_reviews(spark: SparkSession, landing_dir: str) -> DataFrame:
     return conform(text, schemas.REVIEW_ROWS)
 
 
-def read_lake_reviews(spark: SparkSession, lake_dir: str, mixed_layouts: bool = True,
-                      with_file: bool = False) -> DataFrame:
-    """Typed reviews from all lake CSV files under `lake_dir`, at any depth.
+def _lake_rows(text: DataFrame, schema: T.StructType, with_file: bool, **options) -> DataFrame:
+    if with_file:
+        text = text.withColumn("lake_file", F.col("_file"))
+        schema = T.StructType(schema.fields + [T.StructField("lake_file", T.StringType())])
+    return conform(text, schema, **options)
+
+
+def read_lake_reviews(spark: SparkSession, lake_dir: str | Sequence[str],
+                      mixed_layouts: bool = True, with_file: bool = False) -> DataFrame:
+    """Typed reviews from all lake CSV files under one or more folders, at any depth.
 
     `mixed_layouts` binds every file by its own header (files with or without a leading
     index column); a lake written by this library alone can skip that pass. `with_file` adds
     `lake_file`, the path of the file each row came from.
     """
-    names = schemas.REVIEWS.fieldNames()
-    if mixed_layouts:
-        text = read_csv_by_header(spark, lake_dir, names, recursive=True)
-    else:
-        text = read_csv_fixed_layout(spark, lake_dir, names, recursive=True)
-    schema = schemas.REVIEWS
-    if with_file:
-        text = text.withColumn("lake_file", F.col("_file"))
-        schema = T.StructType(schema.fields + [T.StructField("lake_file", T.StringType())])
-    return conform(text, schema)
+    read = read_csv_by_header if mixed_layouts else read_csv_fixed_layout
+    text = read(spark, lake_dir, schemas.REVIEWS.fieldNames(), recursive=True)
+    return _lake_rows(text, schemas.REVIEWS, with_file)
 
 
-def read_lake_games(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Catalogue entries from the game lake: JSON-text nested values, typed scalars."""
+def read_lake_games(spark: SparkSession, lake_dir: str | Sequence[str],
+                    with_file: bool = False) -> DataFrame:
+    """Catalogue entries from the game lake: JSON-text nested values, typed scalars.
+
+    `with_file` is as in `read_lake_reviews`.
+    """
     text = read_csv_by_header(spark, lake_dir, schemas.LAKE_GAME.fieldNames(),
                               recursive=True)
-    return conform(text, schemas.LAKE_GAME, empty_text_is_null=False)
+    return _lake_rows(text, schemas.LAKE_GAME, with_file, empty_text_is_null=False)

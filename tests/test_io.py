@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from gamelens import schemas
 from gamelens.jobs import model
-from gamelens.plans.pipeline import FACT_SORT, fact_range
+from gamelens.plans.pipeline import FACT_SORT, fact_range, load_reviews_table
 from gamelens.session import scratch_path, use_utc
 from gamelens.sinks.lake import write_csv
 from gamelens.sinks.tables import AppendTable, MonthTable
@@ -107,6 +107,29 @@ def test_append_table_resumes_without_duplicates(spark, small):
     assert record["schema"].startswith("steamid:bigint,appid:bigint")
 
 
+def test_many_files_load_in_few_jobs(spark, tmp_path):
+    # Made-up lake: 100 files of one to three rows, names with characters that paths escape.
+    header = ",".join(schemas.REVIEWS.fieldNames())
+    sizes = {f"part {i}+%41.csv": 1 + i % 3 for i in range(100)}
+    for name, size in sizes.items():
+        folder = tmp_path / "lake" / f"source_file={name}"
+        folder.mkdir(parents=True)
+        lines = [",".join(_text_row(appid=str(i))) for i in range(size)]
+        (folder / "rows.csv").write_text("\n".join([header, *lines]), encoding="utf-8")
+    table = AppendTable(scratch_path(spark, "reviews"), schemas.REVIEWS, "timestamp_created")
+    spark.sparkContext.setJobGroup("small-files", "load")
+    try:
+        records = load_reviews_table(spark, f"{tmp_path}/lake", table, "run")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-files")) <= 10
+    assert dict(pair for r in records for pair in r["batches"]) == sizes
+    assert table.read(spark).count() == table.total_rows(spark) == sum(sizes.values())
+    assert load_reviews_table(spark, f"{tmp_path}/lake", table, "run") == []
+    with pytest.raises(ValueError, match="already loaded"):
+        table.append(spark, table.read(spark), "run", next(iter(sizes)))
+
+
 def test_header_binding_by_name(spark, tmp_path):
     from gamelens.sources.csv_files import read_csv_by_header
     # Made-up files: the same two columns in two orders, one with an unnamed index column.
