@@ -14,7 +14,7 @@ from gamelens.jobs.checks import pending_review_files
 from gamelens.jobs.warehouse_sql import GAME_COLUMNS, with_parts
 from gamelens.operators import catalog
 from gamelens.operators.dedup import REVIEW_KEYS, REVIEW_ORDER
-from gamelens.operators.merge import merge_greatest, merge_replace
+from gamelens.operators.merge import VersionTable, merge_replace
 from gamelens.operators.staging import named_games, stage_games
 from gamelens.operators.typing import clean_reviews, typed_games
 from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_months
@@ -40,16 +40,16 @@ def typed_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reviews(raw).select(*schemas.REVIEW_COLUMNS, "source_file")
 
 
-def upsert_reviews(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge review files one at a time in landing order into a keyed review table."""
     rows = typed_file_rows(spark, data_dir)
-    table = BucketTable(scratch_path(spark, "reviews-keyed"), schemas.REVIEWS, REVIEW_KEYS,
-                        buckets)
+    table = VersionTable(scratch_path(spark, "reviews-keyed"), schemas.REVIEWS, REVIEW_KEYS,
+                         REVIEW_ORDER)
     merged = []
     for name in review_files_in_landing_order(spark, data_dir):
         merged.append(name)
-        merge_greatest(spark, table, rows.where(F.col("source_file") == F.lit(name)),
-                       REVIEW_ORDER, meta={"files": list(merged)})
+        table.merge(spark, rows.where(F.col("source_file") == F.lit(name)),
+                    meta={"files": list(merged)})
     return table.read(spark)
 
 

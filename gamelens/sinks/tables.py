@@ -145,20 +145,13 @@ class AppendTable:
         return sum(r["rows"] for r in self.records(spark))
 
 
-class ManifestTable:
-    """A partitioned table published through numbered, immutable manifests.
-
-    The partition value of a row comes from `partition_value()`; subclasses choose it (the
-    UTC month of a timestamp, or a hash bucket of a key).
-    """
+class PublishedTable:
+    """A table whose content is what its newest numbered, immutable manifest lists."""
 
     def __init__(self, root: str, schema: T.StructType):
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def partition_value(self) -> Column:
-        raise NotImplementedError
-
     def _manifests(self, spark: SparkSession) -> list[str]:
         return [n for n in fs.list_names(spark, f"{self.root}/_manifests", dirs=False)
                 if n.endswith(".json")]
@@ -170,6 +163,23 @@ class ManifestTable:
             return {"version": 0, "months": {}, "meta": {}}
         return json.loads(fs.read_text(spark, f"{self.root}/_manifests/{names[-1]}"))
 
+    def _publish(self, spark: SparkSession, months: dict, meta: dict, previous: int) -> dict:
+        manifest = {"version": previous + 1, "months": months, "meta": meta}
+        fs.write_new_text(spark, f"{self.root}/_manifests/v{previous + 1:010d}.json",
+                          json.dumps(manifest, sort_keys=True))
+        return manifest
+
+
+class ManifestTable(PublishedTable):
+    """A partitioned table of which a refresh replaces some partitions.
+
+    The partition value of a row comes from `partition_value()`; subclasses choose it (the
+    UTC month of a timestamp, or a hash bucket of a key).
+    """
+
+    def partition_value(self) -> Column:
+        raise NotImplementedError
+
     def _write(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str],
                max_rows: int | None, check: Callable[[DataFrame], None] | None) -> tuple[str, list[str | None]]:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
@@ -194,12 +204,6 @@ class ManifestTable:
     def _folder(path: str, month: str | None) -> str:
         return f"{path}/{MONTH}={month if month is not None else _HIVE_NULL}"
 
-    def _publish(self, spark: SparkSession, months: dict, meta: dict, previous: int) -> dict:
-        manifest = {"version": previous + 1, "months": months, "meta": meta}
-        fs.write_new_text(spark, f"{self.root}/_manifests/v{previous + 1:010d}.json",
-                          json.dumps(manifest, sort_keys=True))
-        return manifest
-
     def replace_all(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str] = (),
                     meta: dict | None = None, max_rows: int | None = None,
                     check: Callable[[DataFrame], None] | None = None) -> dict:

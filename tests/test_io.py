@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from gamelens import schemas
 from gamelens.jobs import model
+from gamelens.operators.dedup import REVIEW_KEYS, REVIEW_ORDER, greatest_per_key
+from gamelens.operators.merge import VersionTable
 from gamelens.plans.pipeline import FACT_SORT, fact_range, load_reviews_table
 from gamelens.session import scratch_path, use_utc
 from gamelens.sinks.lake import write_csv
@@ -107,6 +109,30 @@ def test_append_table_resumes_without_duplicates(spark, small):
     assert record["schema"].startswith("steamid:bigint,appid:bigint")
 
 
+def test_a_merge_writes_only_what_it_brings(spark, small):
+    use_utc(spark)
+    rows = model.typed_review_rows(spark, small)
+    table = VersionTable(scratch_path(spark, "versions"), schemas.REVIEWS, REVIEW_KEYS,
+                         REVIEW_ORDER, fanout=3)
+    assert table.read(spark).count() == 0
+    part = F.pmod(F.xxhash64("steamid", "timestamp_updated", "review"), F.lit(8))
+    table.merge(spark, rows.where(part < 4))
+    first = table.runs(spark)
+    table.merge(spark, rows.where(part == 4))
+    added = set(table.runs(spark)) - set(first)
+    assert set(first) < set(table.runs(spark)) and len(added) == 1
+    assert spark.read.parquet(*added).count() <= rows.where(part == 4).count()
+    # Later merges fill levels, bring rows again and arrive out of order.
+    for own in (7, 5, 4, 6):
+        table.merge(spark, rows.where(part == own))
+    assert len(table.runs(spark)) < 6
+    expected = greatest_per_key(rows.select(*schemas.REVIEWS.fieldNames()), REVIEW_KEYS,
+                                REVIEW_ORDER)
+    found = table.read(spark)
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).count() == 0
+
+
 def test_many_files_load_in_few_jobs(spark, tmp_path):
     # Made-up lake: 100 files of one to three rows, names with characters that paths escape.
     header = ",".join(schemas.REVIEWS.fieldNames())
