@@ -12,6 +12,7 @@ costs no more than others.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_READINGS = 3
 # Slices of a source's order for which cumulative word counts are kept.
 _SLICES = 256
-# How many documents are tried to fill the gap between the last one that fits and a target.
-_FILLERS = 64
+# Documents of a source that are tried one by one at a time, besides those of one slice.
+_TRIED = 1000
+_FIRST = -(1 << 63)
+_STEPS = "array<struct<start: long, limit: long>>"
 
 
 def words(text: Column) -> Column:
@@ -82,14 +85,16 @@ def mix(documents: DataFrame, weight: Column | None = None) -> DataFrame:
 
     __times lists the training time, from 0 to 1, of each reading of the document: none to
     MAX_READINGS. Rows with equal id and text are treated alike, reruns agree. A source's words
-    read differ from its target by less than a short document as a rule. `weight` is a column
-    over (source, source_size); by default weights cycle from 1 to 3, and sources of a lower
-    weight come earlier in training. A source without words is not read.
+    read stay below its target by less than any document that could be read once more. `weight`
+    is a column over (source, source_size); by default weights cycle from 1 to 3, and sources of
+    a lower weight come earlier in training. A source without words is not read.
     """
     spark = documents.sparkSession
     order = F.xxhash64(F.lit("order"), F.col("doc_id"), F.col("text"))
     path = scratch_path(spark, "mix-sizes")
+    # Rows alike are read alike, so they are one entry with the words of all.
     (documents.select("source", order.alias("order"), words(F.col("text")).alias("size"))
+     .groupBy("source", "order").agg(F.max("size").alias("size"), F.sum("size").alias("total"))
      .write.parquet(path))
     sizes = (spark.read.parquet(path).withColumn("key", _key(F.col("source")))
              .withColumn("slice", _slice(F.col("order"))))
@@ -99,86 +104,153 @@ def mix(documents: DataFrame, weight: Column | None = None) -> DataFrame:
     plan = spark.read.parquet(plan_path)
     plan = plan.select([F.col(c).alias(f"__{c}") for c in plan.columns])
 
-    readings = F.col("__whole") + (
-        (F.col("__order") <= F.col("__cut"))
-        | F.coalesce(F.array_contains("__fill", F.col("__order")), F.lit(False))).cast("long")
-    # A source without words is not read; documents without words count as any others.
-    readings = F.when(F.col("__target") > 0, F.least(readings, F.lit(MAX_READINGS))).otherwise(0)
     at = _slice(F.col("__order"))
-    first, last = F.get("__starts", at), F.get("__starts", at + 1)
-    inside = F.col("__order") / F.lit(2.0 ** 64) * _SLICES + _SLICES / 2 - at
+    place = F.col("__order") / F.lit(2.0 ** 64) + 0.5
+    # Documents without words are read once more in the share in which the source is.
+    again = F.when(F.col("__size") > 0, _fits("__steps", "__order", "__size")).otherwise(
+        place * F.col("__source_size") < F.col("__rest"))
+    readings = F.when(F.col("__target") > 0, F.least(
+        F.col("__whole") + again.cast("long"), F.lit(MAX_READINGS))).otherwise(0)
     passes = F.when(readings > 0, F.sequence(F.lit(0).cast("long"), readings.cast("long") - 1)).otherwise(
         F.array().cast("array<long>"))
+
+    def words_before(starts: str) -> Column:
+        first, last = F.get(starts, at), F.get(starts, at + 1)
+        return first + (place * _SLICES - at) * (last - first)
+
     start, end = F.lit(2.0) - F.col("__weight") / 2, F.col("__weight") / 2
     start, end = F.greatest(start, F.lit(0.1)), F.greatest(end, F.lit(0.1))
     times = F.transform(passes, lambda n: due_time(
-        F.least((n * F.col("__source_size") + first + inside * (last - first))
+        F.least((n * F.col("__source_size") + F.when(n < F.col("__whole"), words_before("__starts"))
+                 .otherwise(words_before("__last_starts")))
                 / F.col("__target"), F.lit(1.0)), start, end))
     return (documents.withColumn("__order", order)
             .withColumn("__size", words(F.col("text")))
             .withColumn("__key", _key(F.col("source")))
             .join(plan, "__key").withColumn("__times", times)
-            .drop("__key", "__order", "__whole", "__cut", "__fill", "__starts", "__weight"))
+            .drop("__key", "__order", "__whole", "__rest", "__steps", "__starts", "__last_starts",
+                  "__weight"))
 
 
 def _slice(order: Column) -> Column:
     return (F.shiftright(order, 56) + _SLICES // 2).cast("int")
 
 
-def _plan(sizes: DataFrame, weight: Column) -> DataFrame:
-    """One row a source: how often it is read as a whole, and which documents once more."""
-    slices = sizes.groupBy("key", "slice").agg(F.sum("size").alias("words"),
+def _fits(steps: str, order: str, size: str) -> Column:
+    """Whether a document has at most the words that the steps allow at its place."""
+    passed = F.filter(steps, lambda step: step["start"] <= F.col(order))
+    return F.col(size) <= F.element_at(passed, -1)["limit"]
+
+
+def _starts(by_slice: Column) -> Column:
+    """Words before each slice, and in all, from a map of the words in each."""
+    words_in = F.transform(F.sequence(F.lit(0), F.lit(_SLICES - 1)),
+                           lambda i: F.coalesce(by_slice[i], F.lit(0).cast("long")))
+    return F.aggregate(words_in, F.array(F.lit(0).cast("long")),
+                       lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+
+def _by_slice(sizes: DataFrame) -> DataFrame:
+    """(key, source, source_size, starts) of the given documents."""
+    slices = sizes.groupBy("key", "slice").agg(F.sum("total").alias("words"),
                                                F.first("source").alias("source"))
-    by_source = slices.groupBy("key").agg(
+    return slices.groupBy("key").agg(
         F.first("source").alias("source"), F.sum("words").alias("source_size"),
-        F.map_from_entries(F.collect_list(F.struct("slice", "words"))).alias("by_slice"))
-    words_in = F.transform(F.sequence(F.lit(0), F.lit(_SLICES - 1)),
-                           lambda i: F.coalesce(F.col("by_slice")[i], F.lit(0).cast("long")))
-    starts = F.aggregate(words_in, F.array(F.lit(0).cast("long")),
-                         lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
-    planned = targets(by_source, weight).withColumn("starts", starts).drop("by_slice")
+        F.map_from_entries(F.collect_list(F.struct("slice", "words"))).alias("by_slice")
+    ).withColumn("starts", _starts(F.col("by_slice"))).drop("by_slice")
+
+
+def _plan(sizes: DataFrame, weight: Column) -> DataFrame:
+    """One row a source: how often it is read as a whole, and which documents once more."""
+    planned = targets(_by_slice(sizes), weight)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))
                    ).otherwise(0)
     planned = (planned.withColumn("whole", whole.cast("long"))
                .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size")))
-    # The rest ends in one slice: the last that starts at or before it.
-    ends_in = F.size(F.filter("starts", lambda s: s <= F.col("rest"))) - 1
-    planned = planned.withColumn("edge", F.least(ends_in, F.lit(_SLICES - 1)))
     path = scratch_path(sizes.sparkSession, "mix-targets")
     planned.write.parquet(path)
     planned = sizes.sparkSession.read.parquet(path)
 
-    # In that slice, documents are read once more while they fit.
-    edge = planned.select("key", F.col("edge").alias("slice"), "rest",
-                          F.get("starts", F.col("edge")).alias("before"))
-    running = F.sum("size").over(Window.partitionBy("key").orderBy("order")) + F.col("before")
-    cuts = (sizes.join(edge, ["key", "slice"]).withColumn("running", running)
-            .where("running <= rest")
-            .groupBy("key").agg(F.max("order").alias("cut"), F.max("running").alias("running")))
-    lower = (F.col("edge").cast("long") - _SLICES // 2) * F.lit(1 << 56) - 1
-    least = F.lit(-(1 << 63))
-    cut = (planned.join(cuts, "key", "left")
-           .withColumn("cut", F.coalesce("cut", F.when(F.col("edge") == 0, least)
-                                         .otherwise(lower)))
-           .withColumn("left", F.col("rest") - F.coalesce(F.col("running"),
-                                                          F.get("starts", F.col("edge")))))
-    # The next documents in order, largest first, fill the gap as far as they fit.
-    place = F.row_number().over(Window.partitionBy("key").orderBy("order"))
-    following = (sizes.join(cut.select("key", "cut", "left"), "key")
-                 .where("order > cut and size > 0").withColumn("place", place)
-                 .where(F.col("place") <= _FILLERS))
-    nothing = F.struct(F.lit(0).cast("long").alias("words"),
-                       F.array().cast("array<long>").alias("orders"))
-    fill = following.groupBy("key").agg(
-        F.first("left").alias("left"),
-        F.sort_array(F.collect_list(F.struct("size", "order")), asc=False).alias("next")
-    ).select("key", F.aggregate("next", nothing, lambda done, x: F.when(
-        done["words"] + x["size"] <= F.col("left"),
-        F.struct((done["words"] + x["size"]).alias("words"),
-                 F.concat(done["orders"], F.array(x["order"])).alias("orders")))
-        .otherwise(done))["orders"].alias("fill"))
-    return cut.join(fill, "key", "left").select("key", "source_size", "target", "weight",
-                                                "starts", "whole", "cut", "fill")
+    steps = _steps(sizes, planned)
+    last = _by_slice(sizes.join(steps, "key").where(_fits("steps", "order", "size")))
+    nothing = F.array_repeat(F.lit(0).cast("long"), _SLICES + 1)
+    return (planned.join(steps, "key")
+            .join(last.select("key", F.col("starts").alias("last_starts")), "key", "left")
+            .withColumn("last_starts", F.coalesce("last_starts", nothing))
+            .select("key", "source_size", "target", "weight", "starts", "whole", "rest", "steps",
+                    "last_starts"))
+
+
+def _steps(sizes: DataFrame, planned: DataFrame) -> DataFrame:
+    """(key, steps): the documents that are read once more to fill the rest of each target.
+
+    Documents are taken in order, and those that no longer fit are passed over, until none that
+    is left fits. From the start of a step to the next, documents of up to `limit` words are read.
+    """
+    spark = sizes.sparkSession
+    state = planned.select("key", F.floor("rest").cast("long").alias("gap"),
+                           F.lit(_FIRST).alias("start"))
+    paths = []
+    while not paths or not state.isEmpty():
+        paths.append(scratch_path(spark, "mix-steps"))
+        _next_steps(sizes, state).write.parquet(paths[-1])
+        state = (spark.read.parquet(paths[-1]).where("next_start is not null")
+                 .select("key", F.col("next_gap").alias("gap"), F.col("next_start").alias("start")))
+    return spark.read.parquet(*paths).groupBy("key").agg(
+        F.sort_array(F.flatten(F.collect_list("steps"))).alias("steps"))
+
+
+def _next_steps(sizes: DataFrame, state: DataFrame) -> DataFrame:
+    """Fill the gap of each source from `start` on, past the first slices that do not fit whole."""
+    left = (sizes.join(state, "key").where("order >= start and size > 0 and size <= gap")
+            .withColumn("fits", F.col("total") <= F.col("gap")))
+    to_here = Window.partitionBy("key").orderBy("slice")
+    slices = (left.groupBy("key", "slice")
+              .agg(F.first("gap").alias("gap"), F.count("*").alias("rows"),
+                   F.sum(F.when(F.col("fits"), F.col("total")).otherwise(0)).alias("words"),
+                   F.min("fits").alias("all_fit"))
+              .withColumn("over", ~F.col("all_fit")
+                          | (F.sum("words").over(to_here) > F.col("gap")))
+              .withColumn("over", F.max("over").over(to_here))
+              .withColumn("before", F.sum(F.when(F.col("over"), F.col("rows")).otherwise(0))
+                          .over(to_here) - F.col("rows")))
+    spans = slices.groupBy("key").agg(
+        F.sum("words").alias("words"),
+        F.sum(F.when(~F.col("over"), F.col("words")).otherwise(0)).alias("taken"),
+        F.min(F.when(F.col("over"), F.col("slice"))).alias("first"),
+        F.max(F.when(F.col("over") & (F.col("before") < _TRIED), F.col("slice"))).alias("last"))
+    path = scratch_path(sizes.sparkSession, "mix-spans")
+    state.join(spans, "key", "left").write.parquet(path)
+    spans = sizes.sparkSession.read.parquet(path)
+    tried = (left.select("key", "slice", "order", "size", "total")
+             .join(spans.where("words > 0").select("key", "gap", "taken", "first", "last"), "key")
+             .where("slice between first and last").drop("slice", "first", "last")
+             .groupBy("key").applyInPandas(_try_each, f"key string, tried {_STEPS}, next_gap long"))
+    # Nothing fits any more: no document is read from here on.
+    limit = F.when(F.col("words") > 0, F.col("gap")).otherwise(-1)
+    next_start = F.when(F.col("last") < _SLICES - 1,
+                        (F.col("last").cast("long") + 1 - _SLICES // 2) * F.lit(1 << 56))
+    return spans.join(tried, "key", "left").select(
+        "key", F.concat(F.array(F.struct("start", limit.alias("limit"))),
+                        F.coalesce("tried", F.array().cast(_STEPS))).alias("steps"),
+        "next_gap", F.when(F.col("next_gap").isNotNull(), next_start).alias("next_start"))
+
+
+def _try_each(documents: pd.DataFrame) -> pd.DataFrame:
+    """Take a source's documents in order while they fit; a step stands where the limit changes."""
+    documents = documents.sort_values("order")
+    limit = int(documents["gap"].iloc[0])
+    gap = limit - int(documents["taken"].iloc[0])
+    steps = []
+    for order, size, total in zip(*(documents[c].tolist() for c in ("order", "size", "total"))):
+        fits = total <= gap
+        if fits != (size <= limit):
+            # Rows alike can be too many though one would fit: such an entry is left out by itself.
+            limit = gap if fits or size > gap else -1
+            steps.append({"start": order, "limit": limit})
+        if fits:
+            gap -= total
+    return pd.DataFrame({"key": [documents["key"].iloc[0]], "tried": [steps], "next_gap": [gap]})
 
 
 def stream(mixed: DataFrame) -> DataFrame:

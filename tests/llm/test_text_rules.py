@@ -56,6 +56,25 @@ def test_mix_comes_near_each_target(spark, odd, empty):
     assert mixing.stream(mixing.mix(empty)).count() == 0
 
 
+def test_a_very_long_document_does_not_end_its_source(spark, odd):
+    # Made up: four sources are to give 36,000 words each, of 2,000 short documents and a long one.
+    rows = [(-1, "w " * 120_000, None, "x", 0)]
+    for y in range(4):
+        rows += [(i, "w " * 20, None, f"y{y}", 0) for i in range(y * 10_000, y * 10_000 + 2000)]
+        rows += [(y * 10_000 + 5000, "w " * 30_000, None, f"y{y}", 0)]
+        rows += [(y * 10_000 + 6000, "w " * 7, None, f"y{y}", 0)] * 3
+    weight = F.when(F.col("source") == "x", 64.0).otherwise(9.0)
+    mixed = mixing.mix(spark.createDataFrame(rows, odd.schema), weight).where("source <> 'x'")
+    size, last = F.col("__size"), F.element_at("__times", -1)
+    found = mixed.where("size(__times) > 0").groupBy("source").agg(
+        (F.first("__target") - F.sum(size * F.size("__times"))).alias("gap"),
+        F.sum(F.when((size < 30_000) & (last > 0.99), size).otherwise(0)).alias("late")).collect()
+    assert len(found) == 4
+    assert all(0 <= r.gap < 20 for r in found)
+    # The words are spread over training, not heaped up at its end.
+    assert all(r.late < 2000 for r in found)
+
+
 def test_sources_without_words_are_not_read(spark, odd):
     rows = [(1, "a b c", None, "x", 0), (2, "", None, "y", 0), (3, None, None, "y", 0),
             (4, " ", None, None, 0), (5, "d " * 40, None, "x", 0)]
