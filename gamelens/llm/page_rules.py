@@ -1,6 +1,6 @@
 """Quality rules for documents: counts within a text, and lines repeated across a host.
 
-Lines that many different texts of one host share are page furniture. Their hashes are counted
+Lines that many documents of one host share are page furniture. Their hashes are counted
 by host, the lines above the limit are taken out, and a document with too little left is
 rejected.
 """
@@ -19,8 +19,8 @@ from gamelens.llm.mixing import words
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line is furniture if more different texts of its host hold it.
-MAX_TEXTS = 20
+# A line is furniture if more documents of its host hold it.
+MAX_DOCUMENTS = 20
 # A document is depleted if fewer of its words than this share are left.
 MIN_KEPT_SHARE = 0.3
 _SYMBOLS = "#*$%&|<>"
@@ -83,23 +83,39 @@ def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
             | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words))
 
 
+def _host() -> Column:
+    """The host as a key in which null is a host of its own."""
+    return F.coalesce(F.concat(F.lit("="), F.col("host").cast("string")), F.lit(""))
+
+
+def common_lines(documents: DataFrame) -> DataFrame:
+    """(host, line): hashes of the lines that more than MAX_DOCUMENTS documents of a host hold.
+
+    `documents` has doc_id, host and text. Copies of a text under other ids count as documents of
+    their own; an id counts once however often it is repeated, and each row without an id counts.
+    """
+    keys = F.filter(F.array_distinct(line_keys(F.col("text"))), lambda key: key != "")
+    lines = (documents.select("doc_id", _host().alias("host"), F.explode(keys).alias("key"))
+             .select("doc_id", "host", F.xxhash64("key").alias("line")))
+    count = F.count_distinct("doc_id") + F.count_if(F.col("doc_id").isNull())
+    return (lines.groupBy("host", "line").agg(count.alias("documents"))
+            .where(F.col("documents") > MAX_DOCUMENTS).select("host", "line"))
+
+
 def depleted_texts(documents: DataFrame) -> DataFrame:
     """(host, t1, t2) of texts that lose too much when their host's repeated lines go.
 
-    `documents` has host and text. Copies of a text count as one, so a page is not furniture
-    for having been crawled often. t1 and t2 are the hashes of `text_hashes`. Null hosts form
-    one host; a null or empty text has no lines and is never depleted here.
+    `documents` has doc_id, host and text. t1 and t2 are the hashes of `text_hashes`. Null hosts
+    form one host; a null or empty text has no lines and is never depleted here.
     """
     key = F.col("key")
-    host = F.coalesce(F.concat(F.lit("="), F.col("host").cast("string")), F.lit(""))
-    lines = (documents.select(host.alias("host"), *text_hashes(F.col("text")),
+    lines = (documents.select(_host().alias("host"), *text_hashes(F.col("text")),
                               F.explode(line_keys(F.col("text"))).alias("key"))
              .where("key <> ''")
              .select("host", "t1", "t2", F.xxhash64(key).alias("line"), words(key).alias("words")))
     # One row for each line of each different text; repeats within copies divide out below.
     by_text = lines.groupBy("host", "line", "t1", "t2").agg(F.sum("words").alias("words"))
-    common = (by_text.groupBy("host", "line").agg(F.count("*").alias("texts"))
-              .where(F.col("texts") > MAX_TEXTS).select("host", "line", F.lit(True).alias("common")))
+    common = common_lines(documents).withColumn("common", F.lit(True))
     left = F.sum(F.when(F.col("common").isNull(), F.col("words")).otherwise(0))
     return (by_text.join(common, ["host", "line"], "left")
             .groupBy("host", "t1", "t2")
@@ -119,9 +135,8 @@ def judge(documents: DataFrame) -> DataFrame:
     base_failed tells whether the counts alone reject it; kept is false then, and for a document
     that its host's repeated lines deplete. Each row is judged, repeated ids included.
     """
-    host = F.coalesce(F.concat(F.lit("="), F.col("host").cast("string")), F.lit(""))
     gone = depleted_texts(documents).withColumn("gone", F.lit(True))
-    counted = (documents.select("doc_id", host.alias("host"), *text_hashes(F.col("text")),
+    counted = (documents.select("doc_id", _host().alias("host"), *text_hashes(F.col("text")),
                                 metrics(F.col("text")).alias("m"))
                .join(gone, ["host", "t1", "t2"], "left"))
     return (counted.select("doc_id", "m.*", "gone")

@@ -105,6 +105,14 @@ def test_pages_of_repeated_lines_are_rejected(spark, odd, empty):
     assert page_rules.judge(empty.withColumnRenamed("source", "host")).count() == 0
 
 
+def test_copies_of_a_page_count_as_documents(spark):
+    notice, rare = (" ".join(f"{w}{j}" for j in range(60)) for w in ("notice", "rare"))
+    rows = [(i, "host", notice) for i in range(30)] + [(99, "host", rare)] * 30
+    frame = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    found = {(r.doc_id, r.kept) for r in page_rules.judge(frame).collect()}
+    assert found == {(i, False) for i in range(30)} | {(99, True)}
+
+
 def test_repeated_words_counts_each_word_once():
     assert page_rules.repeated_words("a b c a b c".split()) == 6
     assert page_rules.repeated_words("a b c x a b c".split()) == 6
