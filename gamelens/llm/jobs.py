@@ -106,7 +106,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text counts and verdict of the quality rules for every document; its source is its host."""
     return page_rules.judge(read(spark, data_dir, "documents")
-                            .select("doc_id", F.col("source").alias("host"), "text"))
+                            .select("doc_id", F.col("source").alias("host"), "text")).drop("text")
 
 
 def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,7 +87,8 @@ def batches_of(documents: DataFrame, count: int) -> list[DataFrame]:
 
 
 @F.arrow_udf(StringType())
-def _without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+def without_lines(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+    """Each text without the lines at the given positions."""
     kept = []
     for text, positions in zip(texts, dropped):
         text, gone = text.as_py(), positions.as_py()
@@ -117,5 +118,5 @@ def drop_frequent_lines(documents: DataFrame, runs: LineRuns) -> DataFrame:
     count = F.length(text) - F.length(F.translate(text, "\n", "")) + 1
     return (found.withColumn("__lines", count.cast("long"))
             .withColumn("__dropped", F.coalesce(F.size("__at"), F.lit(0)).cast("long"))
-            .withColumn("text", _without_lines(F.col("text"), F.col("__at")))
+            .withColumn("text", without_lines(F.col("text"), F.col("__at")))
             .drop("__t1", "__t2", "__at"))

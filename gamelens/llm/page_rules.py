@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelens.llm.line_dedup import line_keys
+from gamelens.llm.line_dedup import line_keys, without_lines
 from gamelens.llm.mixing import words
+from gamelens.session import scratch_path
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -102,25 +103,23 @@ def common_lines(documents: DataFrame) -> DataFrame:
             .where(F.col("documents") > MAX_DOCUMENTS).select("host", "line"))
 
 
-def depleted_texts(documents: DataFrame) -> DataFrame:
-    """(host, t1, t2) of texts that lose too much when their host's repeated lines go.
+def _found_lines(documents: DataFrame) -> DataFrame:
+    """(host, t1, t2, found): place and words of each line of a text that its host repeats.
 
-    `documents` has doc_id, host and text. t1 and t2 are the hashes of `text_hashes`. Null hosts
-    form one host; a null or empty text has no lines and is never depleted here.
+    t1 and t2 are the hashes of `text_hashes`; copies of a text within a host are one row.
     """
+    # Saved, so that its size is known and a small table is sent to the texts, not they to it.
+    path = scratch_path(documents.sparkSession, "common-lines")
+    common_lines(documents).write.parquet(path)
     key = F.col("key")
     lines = (documents.select(_host().alias("host"), *text_hashes(F.col("text")),
-                              F.explode(line_keys(F.col("text"))).alias("key"))
+                              F.posexplode(line_keys(F.col("text"))).alias("at", "key"))
              .where("key <> ''")
-             .select("host", "t1", "t2", F.xxhash64(key).alias("line"), words(key).alias("words")))
-    # One row for each line of each different text; repeats within copies divide out below.
-    by_text = lines.groupBy("host", "line", "t1", "t2").agg(F.sum("words").alias("words"))
-    common = common_lines(documents).withColumn("common", F.lit(True))
-    left = F.sum(F.when(F.col("common").isNull(), F.col("words")).otherwise(0))
-    return (by_text.join(common, ["host", "line"], "left")
+             .select("host", "t1", "t2", "at", F.xxhash64(key).alias("line"),
+                     words(key).alias("words")))
+    return (lines.join(documents.sparkSession.read.parquet(path), ["host", "line"])
             .groupBy("host", "t1", "t2")
-            .agg(left.alias("left"), F.sum("words").alias("all"))
-            .where(F.col("left") < MIN_KEPT_SHARE * F.col("all")).select("host", "t1", "t2"))
+            .agg(F.collect_set(F.struct("at", "words")).alias("found")))
 
 
 def text_hashes(text: Column) -> list[Column]:
@@ -130,15 +129,22 @@ def text_hashes(text: Column) -> list[Column]:
 
 
 def judge(documents: DataFrame) -> DataFrame:
-    """Counts and verdict of each document (doc_id, host, text): see `metrics`.
+    """Counts and verdict of each document (doc_id, host, text), and its text without furniture.
 
-    base_failed tells whether the counts alone reject it; kept is false then, and for a document
-    that its host's repeated lines deplete. Each row is judged, repeated ids included.
+    The counts are of the whole text: see `metrics`. `text` comes back without the lines that its
+    host repeats. base_failed tells whether the counts alone reject the document; kept is false
+    then, and if too few of its words are left in `text`. Each row is judged, repeated ids
+    included. A null text stays null.
     """
-    gone = depleted_texts(documents).withColumn("gone", F.lit(True))
     counted = (documents.select("doc_id", _host().alias("host"), *text_hashes(F.col("text")),
-                                metrics(F.col("text")).alias("m"))
-               .join(gone, ["host", "t1", "t2"], "left"))
-    return (counted.select("doc_id", "m.*", "gone")
+                                "text", metrics(F.col("text")).alias("m"))
+               .join(_found_lines(documents), ["host", "t1", "t2"], "left"))
+    # The words left are counted by line, so that a caller who needs no text moves none.
+    gone = F.coalesce(F.aggregate("found", F.lit(0).cast("long"), lambda n, x: n + x["words"]),
+                      F.lit(0))
+    return (counted.select("doc_id", "m.*", gone.alias("gone"),
+                           without_lines(F.col("text"), F.col("found.at")).alias("text"))
             .withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
-            .withColumn("kept", ~F.col("base_failed") & F.col("gone").isNull()).drop("gone"))
+            .withColumn("kept", ~F.col("base_failed") & (
+                F.col("n_words") - F.col("gone") >= MIN_KEPT_SHARE * F.col("n_words")))
+            .select("doc_id", *_METRICS, "base_failed", "kept", "text"))

@@ -99,6 +99,7 @@ def test_pages_of_repeated_lines_are_rejected(spark, odd, empty):
     found = {r.doc_id: r for r in page_rules.judge(frame).collect()}
     assert not any(r.base_failed for r in found.values())
     assert all(found[i].kept == bool(i % 2) for i in range(30))
+    assert all(found[i].text == (own[i] if i % 2 else str(i)) for i in range(30))
     judged = page_rules.judge(odd.withColumnRenamed("source", "host"))
     assert judged.count() == odd.count()
     assert judged.where("kept").count() == 0
