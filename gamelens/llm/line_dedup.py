@@ -74,16 +74,9 @@ class LineRuns:
 
 
 def batches_of(documents: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a table that was read from Parquet files into up to `count` batches of whole files.
-
-    A table that was not read from files is one batch.
-    """
-    files = sorted(documents.inputFiles())
-    if not files:
-        return [documents]
-    step = -(-len(files) // count) or 1
-    reader = documents.sparkSession.read.schema(documents.schema)
-    return [reader.parquet(*files[at:at + step]) for at in range(0, len(files), step)]
+    """Cut documents into `count` batches by a hash of their text; each reads `documents` anew."""
+    batch = F.pmod(F.xxhash64("text"), F.lit(count))
+    return [documents.where(batch == i) for i in range(count)]
 
 
 @F.arrow_udf(StringType())

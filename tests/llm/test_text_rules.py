@@ -33,6 +33,13 @@ def test_shared_lines_go_from_every_document(spark, odd, odd_rows, empty):
     assert line_dedup.drop_frequent_lines(empty, line_dedup.LineRuns(spark, 3)).count() == 0
 
 
+def test_batches_hold_the_rows_given(spark, small):
+    documents = spark.read.parquet(f"{small}/documents.parquet")
+    given = documents.where("doc_id % 3 = 0").select(F.concat(F.lit("new "), "text").alias("text"))
+    found = [r.text for batch in line_dedup.batches_of(given, 4) for r in batch.collect()]
+    assert sorted(found) == sorted(r.text for r in given.collect())
+
+
 def test_targets_fill_up_by_weight(spark):
     sizes = {"a": 1000, "b": 10, "c": 400, "d": 0}
     frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
