@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import (bpe, embeddings, labelled, language, line_dedup, mixing, page_rules,
-                          quality, simhash, token_files)
+from gamelens.llm import (bpe, collocations, embeddings, labelled, language, line_dedup, mixing,
+                          page_rules, quality, simhash, token_files)
 from gamelens.session import scratch_path
 
 # Scores from here on count as good; rejecting a good document costs more than keeping a bad one.
@@ -122,3 +122,8 @@ def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links of every vector with the vectors of its label."""
     return embeddings.link_near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations.mine(read(spark, data_dir, "documents").select("lang", "text"))
