@@ -13,7 +13,6 @@ the ranks gets a number of its own in each slice, so it is counted all the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,83 +21,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelens.llm.ranks import Ranks, count_pairs, rank_by_frequency
 from gamelens.llm.word_runs import slices, split_words
 from gamelens.session import scratch_path
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 MAX_WORDS = 4
 LOOKUP = 1 << 20
-TILE = 512
-# Tiles counted by direct address lie within the first _SIDE tiles of both ranks and hold at
-# least so many pairs.
-_SIDE = 16
-_DENSE = TILE * TILE // 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Ranks(NamedTuple):
-    """Frequency ranks of phrases by their keys, in order of key; `whole` if none was left out."""
-
-    keys: np.ndarray
-    ranks: np.ndarray
-    whole: bool
-
-    def number(self, keys: np.ndarray) -> np.ndarray:
-        """The rank of each key; others get -1, or numbers after the ranks if some are left out."""
-        at = np.searchsorted(self.keys, keys)
-        found = np.append(self.keys, np.uint64(0))[at] == keys
-        found &= at < len(self.keys)
-        numbers = np.where(found, np.append(self.ranks, -1)[at], -1)
-        if not self.whole:
-            own = pa.array(keys[~found]).dictionary_encode().indices
-            numbers[~found] = len(self.keys) + own.to_numpy()
-        return numbers
-
-
-def rank_phrases(phrases: DataFrame, most: int = LOOKUP) -> Ranks:
-    """Ranks of (key, f), by f descending; whole steps of frequency, up to `most` phrases."""
-    step = F.floor(F.log2("f") * 8)
-    sizes = phrases.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
-    held = np.cumsum([row["count"] for row in sizes])
-    fit = int((held <= most).sum())
-    if not fit:
-        return Ranks(np.empty(0, np.uint64), np.empty(0, np.int64), not sizes)
-    rows = phrases.where(step >= sizes[fit - 1]["step"]).select("key", "f").toArrow()
-    keys = rows["key"].to_numpy().astype(np.int64).view(np.uint64)
-    ranks = np.empty(len(keys), np.int64)
-    ranks[np.lexsort((keys, -rows["f"].to_numpy()))] = np.arange(len(keys))
-    order = np.argsort(keys)
-    return Ranks(keys[order], ranks[order], fit == len(sizes))
-
-
-def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct pair of numbers, and how often the pair occurs."""
-    near = (left < _SIDE * TILE) & (right < _SIDE * TILE)
-    tile = np.where(near, left // TILE * _SIDE + right // TILE, _SIDE * _SIDE).astype(np.uint16)
-    order = np.argsort(tile, kind="stable")
-    ends = np.cumsum(np.bincount(tile, minlength=_SIDE * _SIDE + 1))
-    places, counts, sparse = [], [], [order[ends[-2]:]]
-    for i, (start, end) in enumerate(zip(np.append(0, ends), ends[:-1])):
-        own = order[start:end]
-        if len(own) < _DENSE:
-            sparse.append(own)
-            continue
-        cells = left[own] % TILE * TILE + right[own] % TILE
-        count = np.bincount(cells, minlength=TILE * TILE)
-        place = np.empty(TILE * TILE, np.int64)
-        place[cells] = own
-        used = np.flatnonzero(count)
-        places.append(place[used])
-        counts.append(count[used])
-    rest = np.concatenate(sparse)
-    if len(rest):
-        codes = left[rest] * (int(right.max()) + 1) + right[rest]
-        _, first, count = np.unique(codes, return_index=True, return_counts=True)
-        places.append(rest[first])
-        counts.append(count)
-    return np.concatenate(places or [rest]), np.concatenate(counts or [rest])
-
-
 def _then(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Keys of phrases that are each followed by one more word."""
     mixed = (keys ^ words >> np.uint64(7)) * _MIX
@@ -172,7 +104,7 @@ def count_phrases(documents: DataFrame, least: int, most_ranks: int = LOOKUP) ->
         _frequent(texts, size, ranks, least).write.parquet(path)
         levels.append(spark.read.parquet(path))
         if size < MAX_WORDS:
-            ranks = rank_phrases(levels[-1].where("phrase <> ''"), most_ranks)
+            ranks = rank_by_frequency(levels[-1].where("phrase <> ''"), most_ranks)
     found = levels[0]
     for level in levels[1:]:
         found = found.unionByName(level)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelens.llm import (bpe, collocations, embeddings, labelled, language, line_dedup, mixing,
-                          page_rules, quality, simhash, token_files)
+from gamelens.llm import (bpe, class_model, collocations, embeddings, labelled, language,
+                          line_dedup, mixing, page_rules, quality, simhash, token_files)
 from gamelens.session import scratch_path
 
 # Scores from here on count as good; rejecting a good document costs more than keeping a bad one.
@@ -127,3 +127,12 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words keep together most."""
     return collocations.mine(read(spark, data_dir, "documents").select("lang", "text"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a class model of all but a held-out seventh."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = class_model.fit(documents.where(labelled.fold(F.col("doc_id"), 7) != 2))
+    scored = class_model.score(documents, model)
+    held_out = labelled.fold(F.col("doc_id"), 7) == 2
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

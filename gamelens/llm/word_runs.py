@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 SPACE = b"\t\n\x0b\x0c\r "
 # Texts are worked on in slices of about so many bytes; a longer text is a slice by itself.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 class WordRuns(NamedTuple):

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gamelens.llm import collocations
+from gamelens.llm import collocations, ranks
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -73,7 +73,7 @@ def test_pairs_are_counted_in_dense_and_sparse_tiles():
     draw = np.random.default_rng(2)
     left = np.minimum(draw.geometric(0.01, 200_000), 100_000) * draw.choice([1, 97], 200_000)
     right = draw.geometric(0.01, 200_000)
-    places, counts = collocations.count_pairs(left, right)
+    places, counts = ranks.count_pairs(left, right)
     found = dict(zip(zip(left[places].tolist(), right[places].tolist()), counts.tolist()))
     assert found == Counter(zip(left.tolist(), right.tolist()))
 
