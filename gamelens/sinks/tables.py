@@ -6,7 +6,8 @@ Both layouts write data only through Spark and never delete or overwrite files i
   each into a fresh folder, then a small commit record names that folder and its batches.
   Readers see committed batches only, so a load stopped half-way leaves nothing visible, and a
   restarted load skips the batches it already committed. Appending the same batch under a new
-  load id appends it again, as a careless rerun does.
+  load id appends it again, as a careless rerun does. Now and then a snapshot gathers all commit
+  records of a load, so a reader opens one file and the few commits after it.
 * `MonthTable` (the fact and the mart): data is partitioned by UTC month and published by an
   immutable, numbered manifest listing one folder per month. A full rebuild writes every month
   afresh; an incremental refresh writes only touched months and carries the folders of all
@@ -34,6 +35,9 @@ _HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 _BATCH = "_batch"
 # Batches that one job of a load writes and commits together.
 BATCHES_PER_JOB = 64
+# A snapshot follows when so many commits, and a quarter of those before, have come since the last.
+COMMITS_PER_SNAPSHOT = 16
+_SNAPSHOT = ".snapshot"
 
 
 def month_key(ts: Column | str) -> Column:
@@ -54,6 +58,18 @@ def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartitionByRange(MONTH, *columns)
 
 
+def _batches(log: list[dict]) -> set[str]:
+    return {name for record in log for name, _ in record["batches"]}
+
+
+def _snapshot_due(commits: int) -> bool:
+    """Whether the log gets a snapshot after so many commits; the steps between them grow."""
+    last = 0
+    while last < commits:
+        last += max(COMMITS_PER_SNAPSHOT, last // 4)
+    return last == commits
+
+
 class AppendTable:
     """An append-only table of committed batches, optionally partitioned by month."""
 
@@ -67,7 +83,7 @@ class AppendTable:
 
     def committed(self, spark: SparkSession, load_id: str) -> set[str]:
         """Names of the batches committed under `load_id`."""
-        return {name for r in self.records(spark, load_id) for name, _ in r["batches"]}
+        return _batches(self.records(spark, load_id))
 
     def load(self, spark: SparkSession, load_id: str, batches: Sequence[str],
              read: Callable[[list[str]], DataFrame], batch_of: Column) -> list[dict]:
@@ -76,24 +92,25 @@ class AppendTable:
         `read` returns the rows of some batches, and `batch_of` the batch of each row. Every
         BATCHES_PER_JOB batches are one job and one commit.
         """
-        done = self.committed(spark, load_id)
+        log = self.records(spark, load_id)
+        done = _batches(log)
         todo = [b for b in batches if b not in done]
         groups = [todo[at:at + BATCHES_PER_JOB] for at in range(0, len(todo), BATCHES_PER_JOB)]
-        return [self._append(spark, read(group), load_id, group, batch_of) for group in groups]
+        return [self._append(spark, read(group), load_id, log, group, batch_of)
+                for group in groups]
 
     def append(self, spark: SparkSession, df: DataFrame, load_id: str, batch: str) -> dict:
         """Write one batch and commit it; returns its commit record."""
-        return self._append(spark, df, load_id, [batch], F.lit(batch))
+        return self._append(spark, df, load_id, self.records(spark, load_id), [batch], F.lit(batch))
 
-    def _append(self, spark: SparkSession, df: DataFrame, load_id: str, batches: list[str],
-                batch_of: Column) -> dict:
-        """Write the rows of `batches` and commit them together.
+    def _append(self, spark: SparkSession, df: DataFrame, load_id: str, log: list[dict],
+                batches: list[str], batch_of: Column) -> dict:
+        """Write the rows of `batches` and commit them together, as the next record of `log`.
 
         Rows are counted by batch during the write; no second pass. Commits of a load are
         numbered, so of two loaders that run at once under one id, the later commit fails.
         """
-        earlier = self.records(spark, load_id)
-        again = {name for r in earlier for name, _ in r["batches"]} & set(batches)
+        again = _batches(log) & set(batches)
         if again:
             raise ValueError(f"already loaded under {load_id}: {', '.join(sorted(again))}")
         path = f"{self.root}/data/{_safe(load_id)}/{uuid.uuid4().hex}"
@@ -102,11 +119,10 @@ class AppendTable:
         metrics += [F.count_if(F.col(_BATCH) == F.lit(name)).alias(f"rows_{i}")
                     for i, name in enumerate(batches)]
         if self.month_of:
-            rows = in_ranges(rows.withColumn(MONTH, month_key(self.month_of)),
-                             self.schema.fieldNames()[0])
+            # Unlike ranges, this reads the input once; a busy month is split, small ones merge.
+            rows = rows.withColumn(MONTH, month_key(self.month_of)).hint("rebalance", F.col(MONTH))
             metrics.append(F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
                            .alias("months"))
-        # Observed rows come after the exchange, which may read its input twice.
         obs = Observation()
         writer = rows.observe(obs, *metrics).drop(_BATCH).write.mode("errorifexists")
         (writer.partitionBy(MONTH) if self.month_of else writer).parquet(path)
@@ -119,8 +135,11 @@ class AppendTable:
         record = {"batches": counts, "rows": int(found["rows"]), "folders": folders,
                   "schema": ",".join(f"{f.name}:{f.dataType.simpleString()}"
                                      for f in self.schema.fields)}
-        fs.write_new_text(spark, f"{self._commit_dir(load_id)}/{len(earlier) + 1:08d}.json",
-                          json.dumps(record))
+        log.append(record)
+        path = f"{self._commit_dir(load_id)}/{len(log):08d}"
+        fs.write_new_text(spark, f"{path}.json", json.dumps(record))
+        if _snapshot_due(len(log)):
+            fs.write_new_text(spark, path + _SNAPSHOT, json.dumps(log))
         return record
 
     def records(self, spark: SparkSession, load_id: str | None = None) -> list[dict]:
@@ -128,8 +147,16 @@ class AppendTable:
         folders = ([self._commit_dir(load_id)] if load_id is not None else
                    [f"{self.root}/_commits/{name}"
                     for name in fs.list_names(spark, f"{self.root}/_commits", dirs=True)])
-        return [json.loads(fs.read_text(spark, f"{folder}/{name}")) for folder in folders
-                for name in fs.list_names(spark, folder, dirs=False) if name.endswith(".json")]
+        return [record for folder in folders for record in self._log(spark, folder)]
+
+    @staticmethod
+    def _log(spark: SparkSession, folder: str) -> list[dict]:
+        """The records of one load: those of its last snapshot, then the commits after it."""
+        names = fs.list_names(spark, folder, dirs=False)
+        snapshots = [name for name in names if name.endswith(_SNAPSHOT)]
+        log = json.loads(fs.read_text(spark, f"{folder}/{snapshots[-1]}")) if snapshots else []
+        later = [name for name in names if name.endswith(".json")][len(log):]
+        return log + [json.loads(fs.read_text(spark, f"{folder}/{name}")) for name in later]
 
     def read(self, spark: SparkSession, months: Iterable[str | None] | None = None) -> DataFrame:
         """The committed rows; `months` restricts a month-partitioned table to those months,
