@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelens import schemas
+from gamelens.operators.dedup import REVIEW_KEYS
 from gamelens.operators.fact import build_review_fact
 from gamelens.operators.mart import monthly_game_metrics
 from gamelens.operators.quality import assert_invariants, mart_invariants
@@ -26,6 +27,7 @@ from gamelens.operators.staging import (named_games, publish_staged_views, stage
 from gamelens.operators.typing import clean_reviews, typed_games
 from gamelens.session import use_utc
 from gamelens.sinks import fs
+from gamelens.sinks.key_index import KeyIndex
 from gamelens.sinks.lake import DEFAULT_MAX_ROWS, write_lake_games, write_lake_reviews
 from gamelens.sinks.tables import NULL_MONTH, AppendTable, MonthTable
 from gamelens.sources.csv_files import read_lake_games, read_lake_reviews, read_landing_reviews
@@ -62,6 +64,10 @@ class Warehouse:
         return MonthTable(f"{self.root}/marts/review_fact", schemas.FACT,
                           "timestamp_created")
 
+    @property
+    def fact_keys(self) -> KeyIndex:
+        return KeyIndex(f"{self.root}/marts/review_fact_keys", REVIEW_KEYS)
+
     @property
     def mart(self) -> MonthTable:
         return MonthTable(f"{self.root}/marts/monthly_game_metrics", schemas.MART,
@@ -192,6 +198,13 @@ def build_fact(reviews: DataFrame, games: DataFrame, publish_views: bool = True)
     return build_review_fact(staged_r.drop("rn"), named_games(staged_g))
 
 
+def assert_keys_unique(fact: DataFrame) -> None:
+    """Fail if the fact holds a review key more than once."""
+    repeated = fact.groupBy("unique_key").count().where("count > 1").limit(3).collect()
+    if repeated:
+        raise AssertionError(f"review keys stand on several rows: {[r.unique_key for r in repeated]}")
+
+
 def refresh_mart(spark: SparkSession, wh: Warehouse, keys: DataFrame | None = None,
                  meta: dict | None = None, check: bool = True) -> list[str]:
     """Rebuild the mart months whose fact month has changed since; return them.
@@ -223,12 +236,13 @@ def tables_to_marts(spark: SparkSession, wh: Warehouse, check: bool = True) -> D
 
     The fact is written once (partitioned by month, sorted within months by recommended,
     game_genre, game_name) and the mart is aggregated from the written fact, so staging and
-    the join run once. With `check`, the refresh fails, and the old mart stays, if a mart law is broken.
+    the join run once. With `check`, the refresh fails, and the old fact stays, if a review occurs
+    twice in the new one; likewise the old mart, if a mart law is broken.
     """
     use_utc(spark)
     reviews = wh.reviews.read(spark)
     fact = build_fact(reviews, wh.games.read(spark))
-    wh.fact.replace_all(spark, fact, sort_by=FACT_SORT)
+    wh.fact.replace_all(spark, fact, sort_by=FACT_SORT, check=assert_keys_unique if check else None)
     refresh_mart(spark, wh, reviews.select("steamid", "appid"), check=check)
     return wh.mart.read(spark)
 

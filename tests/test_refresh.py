@@ -16,7 +16,7 @@ from gamelens.operators.mart import monthly_game_metrics
 from gamelens.operators.staging import named_games
 from gamelens.plans import pipeline
 from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_months
-from gamelens.sinks import fs
+from gamelens.sinks import fs, key_index, tables
 from gamelens.sources.csv_files import conform
 from gamelens.streaming.reviews import landed_review_stream
 
@@ -91,6 +91,57 @@ def test_older_version_leaves_every_month_alone(spark, named, tmp_path):
     assert before == (wh.fact.manifest(spark)["months"], wh.mart.manifest(spark)["months"])
 
 
+def test_refresh_opens_only_what_can_hold_its_keys(spark, named, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "KEYS_PER_PART", 10)
+    wh = pipeline.Warehouse(str(tmp_path))
+    stored = [(steamid, 1 + steamid % 12, 1, True) for steamid in range(600)]
+    build_from(spark, wh, _reviews(spark, *stored), named)
+    wh.fact_keys.cover(spark, wh.fact)
+
+    opened, months = [], []
+    entries, read = key_index.KeyIndex._entries, tables.MonthTable.read
+    monkeypatch.setattr(key_index.KeyIndex, "_entries", lambda self, spark, path, parts=None: (
+        opened.append(parts) or entries(self, spark, path, parts)))
+    monkeypatch.setattr(tables.MonthTable, "read", lambda self, spark, only=None: (
+        months.append(only) or read(self, spark, only)))
+    # One edited review, moved from April to May, and ten of new accounts.
+    new = [(15, 5, 2, False), *((10_000 + i, 5, 1, True) for i in range(10))]
+    assert sorted(refresh_months(spark, wh, _reviews(spark, *new), named)) == ["2022-04", "2022-05"]
+    assert len(opened[0]) <= 2  # of 61
+    assert all(set(only) <= {"2022-04", "2022-05"} for only in months)
+    assert {r.steamid for r in wh.fact.read(spark, ["2022-05"]).collect()} == {
+        15, *range(10_000, 10_010), *range(4, 600, 12)}
+
+    # The index now knows the moved review; nothing is indexed again.
+    runs = len(wh.fact_keys.manifest(spark)["meta"]["runs"])
+    again = refresh_months(spark, wh, _reviews(spark, (15, 6, 3, True)), named)
+    assert sorted(again) == ["2022-05", "2022-06"]
+    assert len(wh.fact_keys.manifest(spark)["meta"]["runs"]) == runs + 1
+
+
+def test_merged_index_runs_hold_all_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "KEYS_PER_PART", 4)
+    index = key_index.KeyIndex(f"{tmp_path}/keys", ("steamid", "appid"))
+    rows = [(steamid, 1 + steamid, 1, True) for steamid in range(9)]
+    for row in rows:
+        index.add(spark, _reviews(spark, row), "timestamp_created")
+    assert len(index.manifest(spark)["meta"]["runs"]) == 3
+    for row in rows[::3]:
+        assert f"2022-{row[1]:02d}" in index.months(spark, _reviews(spark, row))
+    assert index.months(spark, _reviews(spark).limit(0)) == []
+
+
+def test_fact_with_a_repeated_key_is_never_published(spark, named, tmp_path, monkeypatch):
+    wh = pipeline.Warehouse(str(tmp_path))
+    build_from(spark, wh, _reviews(spark, (1, 1, 1, True)), named)
+    before = wh.fact.manifest(spark)
+    broken = wh.fact.read(spark).union(wh.fact.read(spark))
+    monkeypatch.setattr(pipeline, "build_fact", lambda *_: broken)
+    with pytest.raises(AssertionError, match="several rows"):
+        pipeline.tables_to_marts(spark, wh)
+    assert wh.fact.manifest(spark) == before
+
+
 def test_renamed_game_moves_in_its_months_only(spark, named, tmp_path):
     def game(name):
         values = {"appid": 1, "name": name}
