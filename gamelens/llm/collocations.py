@@ -37,8 +37,31 @@ def _then(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) * _MIX + words
 
 
+def _word_keys(langs: pa.Array, words: pa.Array) -> np.ndarray:
+    """Hashes of words that each belong to a language."""
+    langs = langs.dictionary_encode()
+    seeds = [xxhash.xxh3_64_intdigest(lang) for lang in langs.dictionary.to_pylist()]
+    return np.array([xxhash.xxh3_64_intdigest(word, seeds[lang])
+                     for word, lang in zip(words.to_pylist(), langs.indices.to_pylist())], np.uint64)
+
+
+def _with_keys(phrases: DataFrame, size: int) -> DataFrame:
+    """(key, f) of phrases of `size` words."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = pc.split_pattern(batch["phrase"].cast(pa.string()), " ")
+            langs = batch["lang"].take(pc.list_parent_indices(words))
+            keys = _word_keys(langs, words.flatten()).reshape(-1, size)
+            key = keys[:, 0]
+            for i in range(1, size):
+                key = _then(key, keys[:, i])
+            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "f": batch["f"]})
+
+    return phrases.mapInArrow(add, "key long, f long")
+
+
 def _count_slice(langs: pa.Array, texts: pa.Array, size: int, shorter: Ranks | None):
-    """Phrases of `size` words in some texts, with their keys and counts.
+    """Languages, phrases of `size` words and their counts in some texts.
 
     Without `shorter`, words: all of them, and each language's total under the empty phrase.
     """
@@ -50,16 +73,12 @@ def _count_slice(langs: pa.Array, texts: pa.Array, size: int, shorter: Ranks | N
     unit_lang, unit_word = np.divmod(units.dictionary.to_numpy(), max(len(found.distinct), 1))
     codes = units.indices.to_numpy()
     words, names = found.distinct.take(pa.array(unit_word)), langs.dictionary
-    seeds = [xxhash.xxh3_64_intdigest(lang) for lang in names.to_pylist()]
-    keys = np.array([xxhash.xxh3_64_intdigest(word, seeds[lang])
-                     for word, lang in zip(words.to_pylist(), unit_lang.tolist())], np.uint64)
     if shorter is None:
         totals = np.bincount(lang_of, minlength=len(names))
         return (pa.concat_arrays([names.take(pa.array(unit_lang)), names]),
                 pa.concat_arrays([words, pa.array([""] * len(names), pa.string())]),
-                np.append(keys, np.zeros(len(names), np.uint64)),
                 np.append(np.bincount(codes, minlength=len(words)), totals))
-    keys = keys[codes]
+    keys = _word_keys(names.take(pa.array(unit_lang)), words)[codes]
     grams = keys
     for i in range(1, size - 1):
         grams = _then(grams[:-1], keys[i:])
@@ -71,22 +90,20 @@ def _count_slice(langs: pa.Array, texts: pa.Array, size: int, shorter: Ranks | N
     at = at[first]
     phrase = pc.binary_join_element_wise(*[words.take(pa.array(codes[at + i]))
                                            for i in range(size)], " ")
-    return (names.take(pa.array(unit_lang[codes[at]])), phrase,
-            _then(grams[at], keys[at + size - 1]), counts)
+    return names.take(pa.array(unit_lang[codes[at]])), phrase, counts
 
 
 def _frequent(texts: DataFrame, size: int, shorter: Ranks | None, least: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                langs, phrases, keys, counts = _count_slice(part["lang"], part["text"], size,
-                                                            shorter)
+                langs, phrases, counts = _count_slice(part["lang"], part["text"], size, shorter)
                 yield pa.record_batch({"lang": langs, "phrase": phrases,
-                                       "key": pa.array(keys.view(np.int64)),
                                        "n": pa.array(counts.astype(np.int64))})
+            pa.default_memory_pool().release_unused()
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, key long, n long")
-    return (counted.groupBy("lang", "phrase", "key").agg(F.sum("n").alias("f"))
+    counted = texts.mapInArrow(count, "lang string, phrase string, n long")
+    return (counted.groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
             .where((F.col("f") >= least) | (F.col("phrase") == "")))
 
 
@@ -104,7 +121,7 @@ def count_phrases(documents: DataFrame, least: int, most_ranks: int = LOOKUP) ->
         _frequent(texts, size, ranks, least).write.parquet(path)
         levels.append(spark.read.parquet(path))
         if size < MAX_WORDS:
-            ranks = rank_by_frequency(levels[-1].where("phrase <> ''"), most_ranks)
+            ranks = rank_by_frequency(_with_keys(levels[-1].where("phrase <> ''"), size), most_ranks)
     found = levels[0]
     for level in levels[1:]:
         found = found.unionByName(level)
