@@ -81,23 +81,29 @@ class LibraryWords:
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int64) for e in found]
+        return [np.array(e.ids, np.int32) for e in found]
 
-    def encode_words(self, words: list[str], together: int = 200) -> tuple[np.ndarray, np.ndarray]:
-        """Offsets and ids of each word; words go to the library in lines, to save calls."""
+    def encode_words(self, words: list[str], together: int = 200,
+                     lines: int = 32) -> tuple[np.ndarray, np.ndarray]:
+        """Offsets and ids of each word; words go to the library in lines, to save calls.
+
+        The library's results take far more memory than the ids, so few lines are held at once.
+        """
         runs = [words[at:at + together] for at in range(0, len(words), together)]
-        offsets, ids = [np.zeros(1, np.int64)], []
+        offsets, ids = [np.zeros(1, np.int64)], [np.empty(0, np.int32)]
         total = 0
-        for run, found in zip(runs, self._encode([" ".join(run) for run in runs])):
-            ends = np.flatnonzero(self.ends_word[found]) + 1
-            if len(ends) != len(run):
-                # A word that the library splits differently beside others is encoded alone.
-                parts = self._encode(run)
-                found, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
-            offsets.append(ends + total)
-            ids.append(found)
-            total += len(found)
-        return np.concatenate(offsets), np.concatenate([np.empty(0, np.int64), *ids])
+        for at in range(0, len(runs), lines):
+            some = runs[at:at + lines]
+            for run, found in zip(some, self._encode([" ".join(run) for run in some])):
+                ends = np.flatnonzero(self.ends_word[found]) + 1
+                if len(ends) != len(run):
+                    # A word that the library splits differently beside others is encoded alone.
+                    parts = self._encode(run)
+                    found, ends = np.concatenate(parts), np.cumsum([len(p) for p in parts])
+                offsets.append(ends + total)
+                ids.append(found)
+                total += len(found)
+        return np.concatenate(offsets), np.concatenate(ids)
 
 
 @functools.lru_cache(maxsize=2)

@@ -36,7 +36,9 @@ def gather(offsets: np.ndarray, values: np.ndarray,
     lengths = np.diff(offsets)[codes]
     out = np.zeros(len(codes) + 1, np.int64)
     np.cumsum(lengths, out=out[1:])
-    index = np.repeat(offsets[:-1][codes] - out[:-1], lengths) + np.arange(out[-1])
+    # A slice of texts has far fewer values than 32 bits can count.
+    index = np.repeat((offsets[:-1][codes] - out[:-1]).astype(np.int32), lengths)
+    index += np.arange(out[-1], dtype=np.int32)
     return out, values[index]
 
 
@@ -61,7 +63,9 @@ def encode_texts(texts: pa.Array, special: dict[str, int],
 
 def _encode_slice(texts, special, encode_words):
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    first = split.offsets.to_numpy().astype(np.int64)
     pieces = split.flatten().dictionary_encode()
+    del split
     marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
     words: dict[str, int] = {}
     of_piece, ends = [], [0]
@@ -78,16 +82,16 @@ def _encode_slice(texts, special, encode_words):
                          for w in WORD_PATTERN.findall(normalise(piece))]
         ends.append(len(of_piece))
     offsets, ids = encode_words(list(words))
+    ids = ids.astype(np.int32)
     # Special strings become extra one-token words after the ordinary ones.
     of_piece = np.array(of_piece, np.int64)
     marked = of_piece < 0
-    ids = np.concatenate([ids, -1 - of_piece[marked]])
+    ids = np.concatenate([ids, (-1 - of_piece[marked]).astype(np.int32)])
     offsets = np.concatenate([offsets, offsets[-1] + 1 + np.arange(marked.sum())])
     of_piece[marked] = len(words) + np.arange(marked.sum())
     word_ends, piece_ids = gather(offsets, ids, of_piece)
     piece_offsets = word_ends[np.array(ends, np.int64)]
-    codes = pieces.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    codes = pieces.indices.to_numpy(zero_copy_only=False)
     ends, flat = gather(piece_offsets, piece_ids, codes)
-    first = split.offsets.to_numpy().astype(np.int64)
     return pa.ListArray.from_arrays(pa.array(ends[first - first[0]].astype(np.int32)),
-                                    pa.array(flat.astype(np.int32)))
+                                    pa.array(flat))
