@@ -61,7 +61,7 @@ _REVIEW_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "timestamp_updated", "timestamp_created", "voted_up", "votes_up", "votes_funny",
     "weighted_vote_score", "playtime_forever", "playtime_at_review", "num_games_owned",
     "num_reviews", "review"))
-_GAME_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in (
+GAME_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in (
     "name", "short_description", "developer", "publisher", "genre", "tags", "categories",
     "languages", "release_date"))
 
@@ -101,11 +101,11 @@ CRAWL_ROWS = f"""crawl_rows AS (
   JOIN (SELECT file_name AS catalog_file, min(landed_at) AS landed_at FROM landing_files
         WHERE kind = 'games' GROUP BY file_name) c USING (catalog_file)
   WHERE t.appid IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY appid, catalog_file ORDER BY {_GAME_ORDER}) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY appid, catalog_file ORDER BY {GAME_ORDER_SQL}) = 1)"""
 
 STAGED_GAMES = f"""staged_games AS (
   SELECT {GAME_COLUMNS}, CAST(1 AS BIGINT) AS rn FROM typed_games
-  QUALIFY row_number() OVER (PARTITION BY appid ORDER BY {_GAME_ORDER}) = 1)"""
+  QUALIFY row_number() OVER (PARTITION BY appid ORDER BY {GAME_ORDER_SQL}) = 1)"""
 
 NAMED_GAMES = f"""named_games AS (
   SELECT {GAME_COLUMNS} FROM staged_games WHERE name IS NOT NULL)"""

@@ -33,6 +33,25 @@ def resolved_crawl(entries: DataFrame) -> DataFrame:
     return greatest_per_key(typed, ("appid",), GAME_ORDER)
 
 
+def game_periods(entries: DataFrame, landings: DataFrame) -> DataFrame:
+    """Named games as each crawl showed them, from its landing until that of the game's next one.
+
+    The first period of a game is open at its start (NULL), the last at its end. Of crawls that
+    landed together the one with the greater name counts; crawls that are not listed come last and
+    begin after all reviews.
+    """
+    never = F.lit("9999-01-01").cast("timestamp")
+    typed = typed_games(entries.where("appid is not null"), on_error="null", carry=("catalog_file",))
+    games = greatest_per_key(typed.where("name is not null"), ("appid", "catalog_file"), GAME_ORDER)
+    landed = crawl_landings(landings).withColumnRenamed("file_name", "catalog_file")
+    order = Window.partitionBy("appid").orderBy("_landed", "catalog_file")
+    return (games.join(landed, "catalog_file", "left")
+            .withColumn("_landed", F.coalesce("landed_at", never))
+            .withColumn("valid_from", F.when(F.row_number().over(order) > 1, F.col("_landed")))
+            .withColumn("valid_to", F.lead("_landed").over(order))
+            .select(*schemas.GAME_COLUMNS, "valid_from", "valid_to"))
+
+
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gamelens.jobs import checks, estimates, model
+from gamelens.jobs import audience, checks, estimates, model
+from gamelens.functions import genre_tokens
 from gamelens.operators.quality import assert_invariants, mart_invariants
 from gamelens.sources import tables
 
@@ -69,3 +70,37 @@ def test_distinct_count_path_equals_plain_counts(spark, small):
     fast = monthly_game_metrics(fact, keys_unique=True)
     exact = monthly_game_metrics(fact.unionByName(fact), keys_unique=False)
     assert fast.exceptAll(exact).count() == 0 and exact.exceptAll(fast).count() == 0
+
+
+def test_playtime_percentiles_within_rank_error(spark, small):
+    rows = (model.staged_reviews(spark, small).select("appid", "timestamp_created", "playtime_at_review")
+            .dropna().collect())
+    games = {}
+    for appid, at, playtime in rows:
+        games.setdefault(appid, []).append((12 * at.year + at.month, playtime))
+    found = audience.playtime_percentiles_by_game(spark, small).collect()
+    assert len(found) == len({(appid, month) for appid, own in games.items() for month, _ in own})
+    for row in found:
+        month = 12 * row.created_at.year + row.created_at.month
+        values = [v for m, v in games[row.appid] if month - 12 < m <= month]
+        assert row.reviews == len(values)
+        for p, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.9, row.p90)):
+            assert v in values
+            assert sum(x < v for x in values) <= (p + 0.02) * len(values)
+            assert sum(x <= v for x in values) >= (p - 0.02) * len(values)
+
+
+def test_genre_overlap_within_bounds(spark, small):
+    fact = (model.review_fact(spark, small).select(
+        F.year("timestamp_created").alias("year"), "steamid",
+        F.explode(genre_tokens("game_genre")).alias("genre")).dropna())
+    members = {}
+    for year, steamid, genre in fact.collect():
+        members.setdefault((year, genre), set()).add(steamid)
+    found = audience.genre_audience_overlap(spark, small).collect()
+    assert {(r.year, r.genre_a, r.genre_b) for r in found} == {
+        (y, a, b) for y, a in members for z, b in members if y == z and a < b}
+    for r in found:
+        a, b = members[r.year, r.genre_a], members[r.year, r.genre_b]
+        assert _close(r.reviewers_a, len(a)) and _close(r.reviewers_b, len(b))
+        assert abs(r.shared - len(a & b)) <= max(2, 0.05 * len(a | b))
