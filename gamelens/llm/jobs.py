@@ -58,12 +58,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes from every document to reach each source's target."""
+    """How many words the training mix takes from every document to reach each source's target.
+
+    `positions` has the place in training, from 0 to 1, of each reading of the document.
+    """
     mixed = mixing.mix(read(spark, data_dir, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", F.col("__size").alias("size"),
                         F.col("__source_size").alias("source_size"),
                         F.col("__target").alias("target"),
-                        (F.col("__size") * F.size("__times")).alias("taken"))
+                        (F.col("__size") * F.size("__times")).alias("taken"),
+                        F.col("__times").alias("positions"))
 
 
 def count_shared_lines(documents: DataFrame) -> line_dedup.LineRuns:
