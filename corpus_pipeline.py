@@ -30,9 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """One document of each group of near-duplicates."""
     path = scratch_path(spark, "fingerprinted")
     (docs.withColumn("__row", F.monotonically_increasing_id())
-     .withColumn("fingerprint", simhash.fingerprint(F.col("text"))).write.parquet(path))
+     .withColumn("__fingerprint", simhash.fingerprint(F.col("text"))).write.parquet(path))
     rows = spark.read.parquet(path)
-    return simhash.keep_first(rows, "__row").select(docs.columns)
+    first = simhash.keep_first(
+        rows.select("doc_id", "__row", F.col("__fingerprint").alias("fingerprint")), "__row")
+    return rows.join(first.select("__row"), "__row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
