@@ -20,7 +20,10 @@ from gamelens.llm.components import components
 from gamelens.session import scratch_path
 
 MIN_COSINE = 0.93
+# Projections of a table for labels of up to _FEW vectors; each doubling adds one, so that cells
+# don't fill up.
 PROJECTIONS = 6
+_FEW = 10_000
 STEP = 2.0
 # Chance that a pair at just MIN_COSINE shares a cell in some table; nearer pairs do better.
 RECALL = 0.999
@@ -37,6 +40,11 @@ def tables_needed(min_cosine: float, projections: int, step: float, recall: floa
     return math.ceil(math.log(1 - recall) / math.log(1 - same ** projections))
 
 
+def projections_for(vectors: int) -> int:
+    """How many projections a table needs for so many vectors of one label."""
+    return PROJECTIONS + max(0, math.ceil(math.log2(max(vectors, 1) / _FEW)))
+
+
 def unit(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -116,7 +124,7 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
 
 
 def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
-                      projections: int = PROJECTIONS, step: float = STEP,
+                      projections: int | None = None, step: float = STEP,
                       recall: float = RECALL) -> DataFrame:
     """Links among vectors (vec_id, embedding, label) of equal label: one row for each vector.
 
@@ -124,10 +132,10 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     that links reach, itself included, kept whether that is the vector's own. Vectors that are
     null, all 0, or hold nulls or non-finite numbers, and those without a label, link to none.
     Rows with one vec_id are vectors of their own. Equal vectors are compared once and counted
-    as often as they occur. `vectors` is read more than once.
+    as often as they occur. `vectors` is read more than once. The number of `projections` follows
+    the size of the largest label, and that of tables follows from it and `recall`.
     """
     spark = vectors.sparkSession
-    tables = tables_needed(min_cosine, projections, step, recall)
     label, vector = F.col("label"), F.col("embedding")
     usable = comparable(vector, label)
     same = [F.when(usable, F.xxhash64(label, vector)).alias("__v1"),
@@ -139,6 +147,10 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
           F.first("label").alias("label"), F.first("embedding").alias("embedding"))
      .withColumn("id", F.monotonically_increasing_id()).write.parquet(path))
     distinct = spark.read.parquet(path)
+    if projections is None:
+        most = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+        projections = projections_for(most or 0)
+    tables = tables_needed(min_cosine, projections, step, recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,12 +173,12 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE,
     placed = hashed.select("id", "label", "size", "cells",
                            F.posexplode("cells").alias("table", "cell")).select(
         "id", "cells", "table", cell.alias("cell"))
-    # A cell with many vectors is cut into blocks, and each pair of blocks is a unit of work.
-    full = (placed.groupBy("table", "cell").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-            .select("table", "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    # A cell with many vectors is cut into blocks, and each pair of blocks is a unit of work; a
+    # vector alone in its cell has nothing to meet there.
+    shared = (placed.groupBy("table", "cell").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+              .select("table", "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    units = (placed.join(full, ["table", "cell"], "left")
-             .withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("block", own)
+    units = (placed.join(shared, ["table", "cell"]).withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other"))
              .withColumn("high", F.greatest("block", "other"))

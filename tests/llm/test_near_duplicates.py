@@ -134,3 +134,23 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept
                for i, _, _ in odd)
     assert embeddings.link_near_vectors(frame.limit(0)).count() == 0
+
+
+def test_share_of_compared_pairs_falls_as_vectors_grow():
+    random = np.random.default_rng(9)
+    values = random.standard_normal((3000, 64))
+    values /= np.linalg.norm(values, axis=1, keepdims=True)
+    near = values + random.standard_normal(values.shape) * 0.38 / 8
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    near_enough = (values * near).sum(axis=1) >= embeddings.MIN_COSINE
+    assert near_enough.sum() > 500
+    shares = []
+    for vectors in (10_000, 160_000, 2_560_000):
+        projections = embeddings.projections_for(vectors)
+        tables = embeddings.tables_needed(embeddings.MIN_COSINE, projections, embeddings.STEP,
+                                          embeddings.RECALL)
+        own = embeddings.cells(values, tables, projections, embeddings.STEP)
+        other = embeddings.cells(near, tables, projections, embeddings.STEP)
+        assert (own == other).any(axis=1)[near_enough].mean() >= 0.99
+        shares.append((own[:1500] == own[1500:]).any(axis=1).mean())
+    assert shares[0] > 1.5 * shares[1] > 2.25 * shares[2]
