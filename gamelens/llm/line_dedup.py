@@ -105,7 +105,10 @@ def drop_frequent_lines(documents: DataFrame, runs: LineRuns) -> DataFrame:
     texts = [F.xxhash64(text).alias("__t1"), F.xxhash64(F.lit(1), text).alias("__t2")]
     lines = (documents.select(*texts, F.posexplode(line_keys(F.col("text"))).alias("at", "key"))
              .where("key <> ''").select("__t1", "__t2", "at", *_hashes(F.col("key"))))
-    dropped = (lines.join(runs.frequent(), ["h1", "h2"])
+    # Saved first, so that a short list is sent to the lines and the most common line stays spread.
+    path = scratch_path(runs.spark, "frequent-lines")
+    runs.frequent().write.parquet(path)
+    dropped = (lines.join(runs.spark.read.parquet(path), ["h1", "h2"])
                .groupBy("__t1", "__t2").agg(F.collect_set("at").alias("__at")))
     found = documents.select("*", *texts).join(dropped, ["__t1", "__t2"], "left")
     count = F.length(text) - F.length(F.translate(text, "\n", "")) + 1
