@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gamelens.jobs import model
 from gamelens.jobs.warehouse_sql import GAME_COLUMNS, epoch_sql, with_parts
-from gamelens.operators import quality
+from gamelens.operators import quality, revisions
 from gamelens.operators.mart import monthly_game_metrics
 from gamelens.operators.staging import named_games
 from gamelens.session import use_utc
@@ -87,6 +87,14 @@ def pending_files(spark: SparkSession, data_dir: str,
     return pending_review_files(tables.landing_files(spark, data_dir), checkpoint)
 
 
+def published_figure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose figures moved with each load of a review file, to trace changed numbers."""
+    use_utc(spark)
+    rows = tables.review_rows(spark, data_dir)
+    return revisions.figure_changes(
+        rows, revisions.load_order(rows, tables.landing_files(spark, data_dir)))
+
+
 DUPLICATE_REVIEW_REPORT_SQL = f"""
 SELECT steamid, appid, count(*) AS rows,
        count(DISTINCT (voted_up, votes_up, votes_funny, weighted_vote_score, playtime_forever,
@@ -151,3 +159,32 @@ SELECT date_trunc('month', timestamp_created) AS created_at, count(*) AS reviews
        count(game_name) AS named_reviews,
        CAST(count(game_name) AS DOUBLE) / count(*) AS coverage
 FROM review_fact WHERE timestamp_created IS NOT NULL GROUP BY 1""")
+
+# Every load is worked out anew from all files up to it.
+PUBLISHED_FIGURE_CHANGES_SQL = f"""WITH loads AS (
+  SELECT source_file,
+         CAST(row_number() OVER (ORDER BY landed_at NULLS LAST, source_file) AS INTEGER) AS load_no
+  FROM (SELECT DISTINCT source_file FROM review_rows) f
+  LEFT JOIN (SELECT file_name AS source_file, min(landed_at) AS landed_at
+             FROM landing_files GROUP BY file_name) l USING (source_file)),
+current_reviews AS (
+  SELECT l.load_no AS at_load, r.*
+  FROM loads l JOIN loads e ON e.load_no <= l.load_no
+  JOIN review_rows r ON r.source_file = e.source_file
+  QUALIFY row_number() OVER (PARTITION BY l.load_no, steamid, appid
+    ORDER BY unix_timestamp_updated DESC NULLS LAST, unix_timestamp_created DESC NULLS LAST,
+             voted_up DESC NULLS LAST) = 1),
+counted AS (
+  SELECT at_load, date_trunc('month', {epoch_sql('unix_timestamp_created')}) AS created_at,
+         count(*) AS reviews, count(*) FILTER (voted_up) AS good, count(*) FILTER (NOT voted_up) AS bad
+  FROM current_reviews GROUP BY ALL),
+months AS (
+  SELECT l.source_file, l.load_no, m.created_at, coalesce(c.reviews, 0) AS reviews,
+         coalesce(c.good, 0) AS good, coalesce(c.bad, 0) AS bad
+  FROM loads l CROSS JOIN (SELECT DISTINCT created_at FROM counted) m
+  LEFT JOIN counted c ON c.at_load = l.load_no AND c.created_at IS NOT DISTINCT FROM m.created_at)
+SELECT source_file, created_at, load_no, reviews_before, good_before, bad_before, reviews, good, bad
+FROM (SELECT *, lag(reviews, 1, 0) OVER w AS reviews_before, lag(good, 1, 0) OVER w AS good_before,
+             lag(bad, 1, 0) OVER w AS bad_before
+      FROM months WINDOW w AS (PARTITION BY created_at ORDER BY load_no)) t
+WHERE (reviews, good, bad) <> (reviews_before, good_before, bad_before)"""
