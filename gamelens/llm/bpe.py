@@ -3,7 +3,8 @@
 Each word keeps a segment tree whose leaves hold the merge rank of each adjacent pair. The root
 is the lowest rank, leftmost first; merging that pair changes three leaves, which are updated
 along their paths to the root, until no pair can merge. Many words are merged side by side: one
-step takes the root of every unfinished word, so the work is a few array operations a step.
+step takes the root of every unfinished word, so the work is a few array operations a step. The
+last few words, such as a very long one, are finished one by one with plain numbers.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from gamelens.llm.words import encode_texts
 
 _NONE = np.iinfo(np.int64).max
+# So few unfinished words are faster to merge one by one than side by side.
+_FEW = 16
 
 
 def _byte_symbols() -> list[str]:
@@ -51,6 +54,7 @@ class WordBpe:
         self.merged = merged
         self.rank = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.rank]
+        self.rank_of = dict(zip(self.pairs.tolist(), self.rank.tolist()))
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and ids of the tokens of each word."""
@@ -98,7 +102,7 @@ class WordBpe:
             tree[:, level // 2:level] = tree[:, level:2 * level].reshape(n, -1, 2).min(axis=2)
             level //= 2
         live = np.flatnonzero(tree[:, 1] != _NONE)
-        while len(live):
+        while len(live) > _FEW:
             rank, at = np.divmod(tree[live, 1], width)
             gone = after[live, at]
             right, left = after[live, gone], before[live, at]
@@ -117,8 +121,39 @@ class WordBpe:
                     tree[live, node] = np.minimum(tree[live, 2 * node], tree[live, 2 * node + 1])
                     node = node >> 1
             live = live[tree[live, 1] != _NONE]
+        for i in live:
+            symbols[i], alive[i] = self._merge_one(
+                *(a[i].tolist() for a in (symbols, alive, after, before, tree)))
         return alive.sum(axis=1), symbols[alive]
 
+    def _merge_one(self, symbols: list[int], alive: list[bool], after: list[int],
+                   before: list[int], tree: list[int]) -> tuple[list[int], list[bool]]:
+        """Finish one word; a path to the root ends where nothing changes any more."""
+        width = len(symbols)
+        padding = width - 1
+
+        def key(left: int, right: int) -> int:
+            if left == padding or right == padding:
+                return _NONE
+            rank = self.rank_of.get(symbols[left] * self.size + symbols[right])
+            return _NONE if rank is None else rank * width + left
+
+        while tree[1] != _NONE:
+            rank, at = divmod(tree[1], width)
+            gone, left = after[at], before[at]
+            right = after[gone]
+            symbols[at] = int(self.merged[rank])
+            alive[gone] = False
+            after[at] = right
+            before[right] = at
+            for leaf, value in ((gone, _NONE), (at, key(at, right)), (left, key(left, at))):
+                node = leaf + width
+                while node and tree[node] != value:
+                    tree[node] = value
+                    value = min(value, tree[node ^ 1])
+                    node >>= 1
+        return symbols, alive
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """Join the tokens of each list with one space; ids outside the vocabulary are skipped."""
         flat = ids.flatten()

@@ -26,6 +26,14 @@ def test_segment_tree_equals_library(tokenizer_path, texts):
     assert found.to_pylist() == _library_ids(tokenizer_path, texts)
 
 
+def test_very_long_words_equal_library(tokenizer_path):
+    random = np.random.default_rng(5)
+    texts = ["a" * 5000, "".join(random.choice(list("etaoinsé"), 20_000)) + " ab", "x"]
+    model = bpe.load(tokenizer_path)
+    found = encode_texts(pa.array(texts), model.special, model.encode_words)
+    assert found.to_pylist() == _library_ids(tokenizer_path, texts)
+
+
 def test_encode_and_decode_columns(odd, odd_rows, tokenizer_path):
     ids = bpe.encode(F.col("text"), tokenizer_path)
     rows = odd.select("text", ids.alias("ids")).withColumn(
