@@ -24,6 +24,9 @@ MAX_READINGS = 3
 _SLICES = 256
 # Documents of a source that are tried one by one at a time, besides those of one slice.
 _TRIED = 1000
+# A slice with more documents than this is cut again before its documents are tried.
+_MOST = 100_000
+_WIDEST = 56
 _FIRST = -(1 << 63)
 _STEPS = "array<struct<start: long, limit: long>>"
 
@@ -189,20 +192,27 @@ def _steps(sizes: DataFrame, planned: DataFrame) -> DataFrame:
     """
     spark = sizes.sparkSession
     state = planned.select("key", F.floor("rest").cast("long").alias("gap"),
-                           F.lit(_FIRST).alias("start"))
+                           F.lit(_FIRST).alias("start"), F.lit(_WIDEST).alias("width"))
     paths = []
     while not paths or not state.isEmpty():
         paths.append(scratch_path(spark, "mix-steps"))
         _next_steps(sizes, state).write.parquet(paths[-1])
         state = (spark.read.parquet(paths[-1]).where("next_start is not null")
-                 .select("key", F.col("next_gap").alias("gap"), F.col("next_start").alias("start")))
+                 .select("key", *[F.col(f"next_{c}").alias(c) for c in ("gap", "start", "width")]))
     return spark.read.parquet(*paths).groupBy("key").agg(
         F.sort_array(F.flatten(F.collect_list("steps"))).alias("steps"))
 
 
 def _next_steps(sizes: DataFrame, state: DataFrame) -> DataFrame:
-    """Fill the gap of each source from `start` on, past the first slices that do not fit whole."""
-    left = (sizes.join(state, "key").where("order >= start and size > 0 and size <= gap")
+    """Fill the gap of each source from `start` on, past the first slices that do not fit whole.
+
+    Slices take in 2 ** `width` places of the order. If the first one that does not fit whole has
+    over _MOST documents, the next call starts there with that slice cut into 256.
+    """
+    cut = "width < 56 and shiftright(order, width + 8) <> shiftright(start, width + 8)"
+    left = (sizes.join(state, "key")
+            .where(f"order >= start and size > 0 and size <= gap and not ({cut})")
+            .withColumn("slice", F.expr("shiftright(order, width)"))
             .withColumn("fits", F.col("total") <= F.col("gap")))
     to_here = Window.partitionBy("key").orderBy("slice")
     slices = (left.groupBy("key", "slice")
@@ -218,22 +228,35 @@ def _next_steps(sizes: DataFrame, state: DataFrame) -> DataFrame:
         F.sum("words").alias("words"),
         F.sum(F.when(~F.col("over"), F.col("words")).otherwise(0)).alias("taken"),
         F.min(F.when(F.col("over"), F.col("slice"))).alias("first"),
-        F.max(F.when(F.col("over") & (F.col("before") < _TRIED), F.col("slice"))).alias("last"))
+        F.max(F.when(F.col("over") & (F.col("before") < _TRIED)
+                     & ((F.col("before") == 0) | (F.col("before") + F.col("rows") <= _MOST)),
+                     F.col("slice"))).alias("last"),
+        F.max(F.when(F.col("over") & (F.col("before") == 0), F.col("rows"))).alias("rows"))
     path = scratch_path(sizes.sparkSession, "mix-spans")
-    state.join(spans, "key", "left").write.parquet(path)
+    crowded = F.coalesce((F.col("rows") > _MOST) & (F.col("width") > 0), F.lit(False))
+    (state.join(spans, "key", "left").withColumn("crowded", crowded)
+     .withColumn("begin", F.greatest("start", F.expr("shiftleft(first, width)"))).write.parquet(path))
     spans = sizes.sparkSession.read.parquet(path)
     tried = (left.select("key", "slice", "order", "size", "total")
-             .join(spans.where("words > 0").select("key", "gap", "taken", "first", "last"), "key")
+             .join(spans.where("words > 0 and not crowded")
+                   .select("key", "gap", "taken", "first", "last"), "key")
              .where("slice between first and last").drop("slice", "first", "last")
-             .groupBy("key").applyInPandas(_try_each, f"key string, tried {_STEPS}, next_gap long"))
-    # Nothing fits any more: no document is read from here on.
+             .groupBy("key").applyInPandas(_try_each, f"key string, tried {_STEPS}, left_over long"))
+    # Where nothing fits, no document is read.
     limit = F.when(F.col("words") > 0, F.col("gap")).otherwise(-1)
-    next_start = F.when(F.col("last") < _SLICES - 1,
-                        (F.col("last").cast("long") + 1 - _SLICES // 2) * F.lit(1 << 56))
+    none = F.array().cast(_STEPS)
+    own = F.when(F.col("crowded") & (F.col("begin") == F.col("start")), none).otherwise(
+        F.array(F.struct("start", limit.alias("limit"))))
+    # Behind the last slice of all, the shift returns to the first place.
+    after = F.nullif(F.expr(
+        "case when left_over is not null then shiftleft(last + 1, width)"
+        " when width < 56 then shiftleft(shiftright(start, width + 8) + 1, width + 8) end"),
+        F.lit(_FIRST))
     return spans.join(tried, "key", "left").select(
-        "key", F.concat(F.array(F.struct("start", limit.alias("limit"))),
-                        F.coalesce("tried", F.array().cast(_STEPS))).alias("steps"),
-        "next_gap", F.when(F.col("next_gap").isNotNull(), next_start).alias("next_start"))
+        "key", F.concat(own, F.coalesce("tried", none)).alias("steps"),
+        F.coalesce("left_over", F.col("gap") - F.coalesce("taken", F.lit(0))).alias("next_gap"),
+        F.when(F.col("crowded"), F.col("begin")).otherwise(after).alias("next_start"),
+        F.when(F.col("crowded"), F.col("width") - 8).otherwise(_WIDEST).alias("next_width"))
 
 
 def _try_each(documents: pd.DataFrame) -> pd.DataFrame:
@@ -250,7 +273,7 @@ def _try_each(documents: pd.DataFrame) -> pd.DataFrame:
             steps.append({"start": order, "limit": limit})
         if fits:
             gap -= total
-    return pd.DataFrame({"key": [documents["key"].iloc[0]], "tried": [steps], "next_gap": [gap]})
+    return pd.DataFrame({"key": [documents["key"].iloc[0]], "tried": [steps], "left_over": [gap]})
 
 
 def stream(mixed: DataFrame) -> DataFrame:
