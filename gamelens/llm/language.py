@@ -39,17 +39,21 @@ def _letters() -> np.ndarray:
 def grams_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of 1 to 3 characters of a text's words, and how often each occurs.
 
-    Each word has a gap on both sides. An n-gram is a number of 21 bits a character.
+    Each word has a gap on both sides. An n-gram is a number of 21 bits a character. A long text is
+    read in stretches; the last characters of one begin the next, so no word is cut.
     """
     found, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    letters = np.array([_GAP])
     for at in range(0, len(text), STRETCH):
-        letters = _letters()[code_points(text[at:at + STRETCH])]
-        letters = np.concatenate([[_GAP], letters, [_GAP]])
+        seen = letters[-2:]
+        end = np.full(int(at + STRETCH >= len(text)), _GAP)
+        letters = np.concatenate([seen, _letters()[code_points(text[at:at + STRETCH])], end])
         letters = letters[np.concatenate([[True], (letters[1:] > _GAP) | (letters[:-1] > _GAP)])]
         pairs = (letters[:-1] << 21) | letters[1:]
         # A gap in the middle would join two words.
         triples = ((pairs[:-1] << 21) | letters[2:])[letters[1:-1] > _GAP]
-        parts = [letters[letters > _GAP], pairs, triples]
+        new = letters[len(seen):]
+        parts = [new[new > _GAP], pairs[len(seen) - 1:], triples]
         own, n = np.unique(np.concatenate(parts), return_counts=True)
         if len(found):
             found, index = np.unique(np.concatenate([found, own]), return_inverse=True)
