@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.llm.ngrams import distinct, hashed_set
+from gamelens.session import scratch_path
 
 SIZES = (1, 2, 3)
 BITS = 17
@@ -110,13 +111,14 @@ def _logistic(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return max(float(beta[0]), 1e-3), float(beta[1])
 
 
-def fit(labelled: DataFrame, max_rows: int = 12_000, cost: float = 1.0,
-        epochs: int = 30) -> QualityModel | None:
+def fit(labelled: DataFrame, max_rows: int = 12_000, cost: float = 1.0, epochs: int = 30,
+        max_grams: int = 1 << 26) -> QualityModel | None:
     """Fit on `labelled` (doc_id, text, quality), on at most `max_rows` texts.
 
-    More texts than that are sampled by a hash of their id, and a repeated id counts once. Null
-    labels are ignored; a null text counts as empty. Every fifth text sets the score curve only. Without both classes there is
-    no model (None).
+    More texts than that are sampled by a hash of their id, and a repeated id counts once. Very
+    long texts make the sample smaller: together its texts have at most `max_grams` distinct
+    n-grams, of 4 bytes each. Null labels are ignored; a null text counts as empty. Every fifth
+    text sets the score curve only. Without both classes there is no model (None).
     """
     rank = F.xxhash64(F.col("doc_id").cast("string"))
     sample = (labelled.where(F.col("quality").isNotNull())
@@ -135,9 +137,15 @@ def fit(labelled: DataFrame, max_rows: int = 12_000, cost: float = 1.0,
     once = (sample.where(F.col("rank") <= chosen)
             .groupBy("rank").agg(F.min(F.struct("good", "text")).alias("row"))
             .select("rank", "row.*"))
-    table = (once
-             .mapInArrow(grams, "rank long, good boolean, grams array<int>").toArrow())
-    table = table.sort_by([("rank", "ascending"), ("good", "ascending")])
+    schema, path = "rank long, good boolean, grams array<int>", scratch_path(
+        labelled.sparkSession, "quality-sample")
+    once.mapInArrow(grams, schema).write.parquet(path)
+    saved = labelled.sparkSession.read.schema(schema).parquet(path)
+    sizes = saved.select("rank", F.size("grams").alias("size")).toArrow().sort_by("rank")
+    fit_in = int((np.cumsum(sizes["size"].to_numpy(), dtype=np.int64) <= max_grams).sum())
+    if not fit_in:
+        return None
+    table = saved.where(F.col("rank") <= sizes["rank"][fit_in - 1].as_py()).toArrow().sort_by("rank")
     rows = [g.values.to_numpy() for g in table["grams"]]
     good = table["good"].to_numpy().astype(bool)
     held = np.arange(len(rows)) % 5 == 4

@@ -82,6 +82,17 @@ def test_a_very_long_document_does_not_end_its_source(spark, odd):
     assert all(r.late < 2000 for r in found)
 
 
+def test_crowded_slices_are_cut_without_changing_the_choice(spark, odd, monkeypatch):
+    rows = [(i, "w " * (1 + i * i % 97), None, "ab"[i % 3 == 0], 0) for i in range(3000)]
+    documents = spark.createDataFrame(rows, odd.schema)
+    read = []
+    for most in (100_000, 5, 1):
+        monkeypatch.setattr(mixing, "_MOST", most)
+        read.append({r.doc_id: len(r["__times"]) for r in mixing.mix(documents).collect()})
+    assert read[0] == read[1] == read[2]
+    assert len(set(read[0].values())) > 1
+
+
 def test_sources_without_words_are_not_read(spark, odd):
     rows = [(1, "a b c", None, "x", 0), (2, "", None, "y", 0), (3, None, None, "y", 0),
             (4, " ", None, None, 0), (5, "d " * 40, None, "x", 0)]
@@ -98,6 +109,22 @@ def test_readings_follow_the_weight_schedule(spark):
         assert 1.5 * r.t - r.t ** 2 / 2 == pytest.approx(r.share)
 
 
+def test_long_texts_are_profiled_in_stretches(monkeypatch):
+    text = "ab, c  dé!! abc" * 20 + "x"
+    whole = [a.tolist() for a in language.grams_of(text)]
+    for stretch in (1, 2, 7):
+        monkeypatch.setattr(language, "STRETCH", stretch)
+        assert [a.tolist() for a in language.grams_of(text)] == whole
+
+
+def test_long_labelled_texts_make_the_sample_smaller(spark):
+    # Made up: good texts differ from bad ones by their words.
+    rows = [(i, ("good day " if i % 2 else "bad night ") + "xyz" * (i % 5), i % 2) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    assert quality.fit(labelled, max_grams=0) is None
+    assert quality.fit(labelled, max_grams=600) is not None
+
+
 def test_pages_of_repeated_lines_are_rejected(spark, odd, empty):
     own = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(30)]
     menu = " ".join(f"menu{j}" for j in range(60))
