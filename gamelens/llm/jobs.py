@@ -73,8 +73,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_shared_lines(documents: DataFrame) -> line_dedup.LineRuns:
     """Line counts over all documents, added in batches."""
     runs = line_dedup.LineRuns(documents.sparkSession, line_dedup.MIN_DOCUMENTS)
-    for batch in line_dedup.batches_of(documents, LINE_BATCHES):
-        runs.add(batch)
+    for counts in line_dedup.count_lines(documents, LINE_BATCHES):
+        runs.add(counts)
     return runs
 
 

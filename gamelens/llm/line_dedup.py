@@ -1,7 +1,7 @@
 """Drop lines that many documents share, counted in levelled sorted runs of line hashes.
 
-Documents arrive in batches. Each batch is first freed, by a merge anti-join with the runs, of
-lines already known to be frequent; the rest is counted and added as a new sorted run. When a
+Documents are counted in batches. The counts of each batch are freed, by an anti-join with the
+runs, of lines already known to be frequent; the rest is added as a new sorted run. When a
 level holds `fanout` runs, they are merged into one run of the next level, so a line is
 rewritten once a level and a reader meets few runs.
 """
@@ -49,15 +49,18 @@ class LineRuns:
         return runs.groupBy("h1", "h2").agg(F.sum("documents").alias("documents"))
 
     def frequent(self) -> DataFrame:
-        """Hashes of lines found in at least `min_documents` documents so far."""
-        return self.counts().where(F.col("documents") >= self.min_documents).select("h1", "h2")
-
-    def add(self, documents: DataFrame) -> None:
-        """Count the lines of a batch (column text) that are not known to be frequent yet."""
-        keys = F.filter(F.array_distinct(line_keys(F.col("text"))), lambda key: key != "")
-        counts = (documents.select(F.explode(keys).alias("key"))
-                  .select(*_hashes(F.col("key")))
-                  .groupBy("h1", "h2").agg(F.count("*").alias("documents")))
+        """Hashes of lines found in at least `min_documents` documents so far.
+
+        They are saved first, so that a short list is sent to the lines it is joined with, and the
+        most common line stays spread.
+        """
+        path = scratch_path(self.spark, "frequent-lines")
+        (self.counts().where(F.col("documents") >= self.min_documents).select("h1", "h2")
+         .write.parquet(path))
+        return self.spark.read.parquet(path)
+
+    def add(self, counts: DataFrame) -> None:
+        """Add the line counts of a batch, but for lines that are known to be frequent."""
         if self.levels:
             counts = counts.join(self.frequent(), ["h1", "h2"], "left_anti")
         self._write(counts, 0)
@@ -73,10 +76,21 @@ class LineRuns:
             self._write(self.counts(merged), level + 1)
 
 
-def batches_of(documents: DataFrame, count: int) -> list[DataFrame]:
-    """Cut documents into `count` batches by a hash of their text; each reads `documents` anew."""
-    batch = F.pmod(F.xxhash64("text"), F.lit(count))
-    return [documents.where(batch == i) for i in range(count)]
+def count_lines(documents: DataFrame, batches: int = 1) -> list[DataFrame]:
+    """How many documents (column text) hold each line, for each of `batches` batches of them.
+
+    Texts are read once: the counts of all batches are saved together, in a folder each. Empty
+    lines are not counted. Documents are dealt to batches by a hash of their text.
+    """
+    keys = F.filter(F.array_distinct(line_keys(F.col("text"))), lambda key: key != "")
+    path = scratch_path(documents.sparkSession, "line-counts")
+    (documents.select(F.pmod(F.xxhash64("text"), F.lit(batches)).cast("int").alias("batch"),
+                      F.explode(keys).alias("key"))
+     .select("batch", *_hashes(F.col("key")))
+     .groupBy("batch", "h1", "h2").agg(F.count("*").alias("documents"))
+     .write.partitionBy("batch").parquet(path))
+    saved = documents.sparkSession.read.schema(LineRuns.schema + ", batch int").parquet(path)
+    return [saved.where(F.col("batch") == i).drop("batch") for i in range(batches)]
 
 
 @F.arrow_udf(StringType())
@@ -105,10 +119,7 @@ def drop_frequent_lines(documents: DataFrame, runs: LineRuns) -> DataFrame:
     texts = [F.xxhash64(text).alias("__t1"), F.xxhash64(F.lit(1), text).alias("__t2")]
     lines = (documents.select(*texts, F.posexplode(line_keys(F.col("text"))).alias("at", "key"))
              .where("key <> ''").select("__t1", "__t2", "at", *_hashes(F.col("key"))))
-    # Saved first, so that a short list is sent to the lines and the most common line stays spread.
-    path = scratch_path(runs.spark, "frequent-lines")
-    runs.frequent().write.parquet(path)
-    dropped = (lines.join(runs.spark.read.parquet(path), ["h1", "h2"])
+    dropped = (lines.join(runs.frequent(), ["h1", "h2"])
                .groupBy("__t1", "__t2").agg(F.collect_set("at").alias("__at")))
     found = documents.select("*", *texts).join(dropped, ["__t1", "__t2"], "left")
     count = F.length(text) - F.length(F.translate(text, "\n", "")) + 1

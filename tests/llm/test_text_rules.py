@@ -18,7 +18,7 @@ def test_shared_lines_go_from_every_document(spark, odd, odd_rows, empty):
     runs = line_dedup.LineRuns(spark, min_documents=3, fanout=2)
     halves = [odd.where("doc_id <= 2"), odd.where("doc_id > 2 or doc_id is null"), empty]
     for batch in halves:
-        runs.add(batch)
+        runs.add(*line_dedup.count_lines(batch))
     count = Counter(k for r in odd_rows for k in {_key(x) for x in (r[1] or "").split("\n")})
     expected = []
     for row in odd_rows:
@@ -33,11 +33,17 @@ def test_shared_lines_go_from_every_document(spark, odd, odd_rows, empty):
     assert line_dedup.drop_frequent_lines(empty, line_dedup.LineRuns(spark, 3)).count() == 0
 
 
-def test_batches_hold_the_rows_given(spark, small):
+def test_batches_count_the_rows_given(spark, small):
     documents = spark.read.parquet(f"{small}/documents.parquet")
     given = documents.where("doc_id % 3 = 0").select(F.concat(F.lit("new "), "text").alias("text"))
-    found = [r.text for batch in line_dedup.batches_of(given, 4) for r in batch.collect()]
-    assert sorted(found) == sorted(r.text for r in given.collect())
+    found = Counter()
+    for counts in line_dedup.count_lines(given, 4):
+        rows = counts.collect()
+        assert rows and len(rows) == len({(r.h1, r.h2) for r in rows})
+        for r in rows:
+            found[r.h1, r.h2] += r.documents
+    lines = Counter(k for r in given.collect() for k in {_key(x) for x in r.text.split("\n")} if k)
+    assert sorted(found.values()) == sorted(lines.values())
 
 
 def test_targets_fill_up_by_weight(spark):
