@@ -97,6 +97,13 @@ def test_source_mixing(spark, folder, texts):
     assert sum({source[r.doc_id]: r.target for r in found}.values()) == pytest.approx(sum(sizes.values()))
 
 
+def test_words_taken_are_those_of_the_training_stream(spark, folder, monkeypatch):
+    stream = jobs.mixing.stream
+    monkeypatch.setattr(jobs.mixing, "stream", lambda mixed: stream(mixed).where("__time < 0.5"))
+    positions = [p for row in jobs.mix_sources(spark, folder).collect() for p in row.positions]
+    assert positions and max(positions) < 0.5
+
+
 def test_every_document_is_scored(spark, folder, texts):
     for job in (jobs.score_quality, jobs.identify_languages, jobs.score_texts):
         rows = job(spark, folder).collect()
