@@ -10,7 +10,7 @@ loops over groups of files and writes small commit records.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,9 +129,11 @@ def load_report(spark: SparkSession, records: list[dict]) -> DataFrame:
 
 
 def _load_lake(spark: SparkSession, table: AppendTable, load_id: str, lake_dir: str,
-               read: Callable[[list[str]], DataFrame]) -> list[dict]:
+               read: Callable[[list[str]], DataFrame],
+               only: Collection[str] | None = None) -> list[dict]:
     """Append the lake's batches not yet committed; `read` keeps the column lake_file."""
-    folders = lake_batches(spark, lake_dir)
+    folders = {batch: folder for batch, folder in lake_batches(spark, lake_dir).items()
+               if only is None or batch in only}
     # File paths come percent-encoded, except for the plus sign.
     path = F.url_decode(F.replace("lake_file", F.lit("+"), F.lit("%2B")))
     inside = F.substring_index(F.regexp_replace(
@@ -142,17 +144,18 @@ def _load_lake(spark: SparkSession, table: AppendTable, load_id: str, lake_dir:
 
 
 def load_reviews_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,
-                       mixed_layouts: bool = True) -> list[dict]:
+                       mixed_layouts: bool = True,
+                       only: Collection[str] | None = None) -> list[dict]:
     """Append every lake batch not yet committed under `load_id` to the reviews table.
 
     Batches are conformed to the declared schema by column name and appended in groups,
     partitioned by month of creation (NULL month kept). A restarted load with the same
     `load_id` skips committed batches; output of an interrupted attempt is never committed.
-    `mixed_layouts` is as in `read_lake_reviews`.
+    `mixed_layouts` is as in `read_lake_reviews`; `only` names the batches to load, if not all.
     """
     use_utc(spark)
     return _load_lake(spark, table, load_id, lake_dir, lambda folders: read_lake_reviews(
-        spark, folders, mixed_layouts=mixed_layouts, with_file=True))
+        spark, folders, mixed_layouts=mixed_layouts, with_file=True), only)
 
 
 def load_games_table(spark: SparkSession, lake_dir: str, table: AppendTable, load_id: str,

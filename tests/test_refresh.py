@@ -17,6 +17,7 @@ from gamelens.operators.staging import named_games
 from gamelens.plans import pipeline
 from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_months
 from gamelens.sinks import fs, key_index, tables
+from gamelens.sinks.lake import write_lake_reviews
 from gamelens.sources.csv_files import conform
 from gamelens.streaming.reviews import landed_review_stream
 
@@ -66,6 +67,20 @@ def test_stream_reads_old_files_and_each_name_once(spark, tmp_path):
     assert read() == [1, 2, 3]
 
 
+def test_named_batches_are_loaded_together_and_the_rest_later(spark, tmp_path):
+    wh = pipeline.Warehouse(str(tmp_path))
+    rows = _reviews(spark, *[(steamid, 1, 1, True) for steamid in range(4)])
+    write_lake_reviews(rows.withColumn("source_file", F.format_string("%d.csv", "steamid")), wh.review_lake)
+
+    def load(**only):
+        records = pipeline.load_reviews_table(spark, wh.review_lake, wh.reviews, "load", **only)
+        return [[name for name, _ in record["batches"]] for record in records]
+
+    assert load(only={"0.csv", "2.csv"}) == [["0.csv", "2.csv"]]
+    assert load() == [["1.csv", "3.csv"]]
+    assert wh.reviews.total_rows(spark) == 4
+
+
 def test_refresh_makes_up_for_a_stop_between_fact_and_mart(spark, named, tmp_path, monkeypatch):
     wh = pipeline.Warehouse(str(tmp_path))
     build_from(spark, wh, _reviews(spark, (1, 1, 1, True), (2, 2, 1, True)), named)
