@@ -19,7 +19,8 @@ from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_mo
 from gamelens.sinks import fs, key_index, tables
 from gamelens.sinks.lake import write_lake_reviews
 from gamelens.sources.csv_files import conform
-from gamelens.streaming.reviews import landed_review_stream
+from gamelens.streaming.reviews import (landed_review_stream, read_streamed_lake,
+                                        stream_reviews_to_lake)
 
 
 def _reviews(spark, *rows):
@@ -81,6 +82,19 @@ def test_named_batches_are_loaded_together_and_the_rest_later(spark, tmp_path):
     assert wh.reviews.total_rows(spark) == 4
 
 
+def test_waiting_files_go_to_the_lake_together(spark, tmp_path):
+    landing, columns = tmp_path / "landing", schemas.RAW_REVIEW.fieldNames()
+    landing.mkdir()
+    for steamid in range(5):
+        row = ",".join(str(steamid) if c == "steamid" else "" for c in columns)
+        (landing / f"{steamid}.csv").write_text(",".join(columns) + "\n" + row + "\n")
+    stream_reviews_to_lake(spark, str(landing), f"{tmp_path}/lake", f"{tmp_path}/log").awaitTermination()
+    rows = read_streamed_lake(spark, f"{tmp_path}/lake").select("steamid").collect()
+    assert sorted(r[0] for r in rows) == list(range(5))
+    assert fs.list_names(spark, f"{tmp_path}/log/commits", dirs=False).count("0") == 1
+    assert "1" not in fs.list_names(spark, f"{tmp_path}/log/commits", dirs=False)
+
+
 def test_refresh_makes_up_for_a_stop_between_fact_and_mart(spark, named, tmp_path, monkeypatch):
     wh = pipeline.Warehouse(str(tmp_path))
     build_from(spark, wh, _reviews(spark, (1, 1, 1, True), (2, 2, 1, True)), named)
