@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from gamelens import schemas
 from gamelens.jobs import model
+from gamelens.operators.dedup import REVIEW_KEYS, REVIEW_ORDER
 from gamelens.operators.mart import monthly_game_metrics
+from gamelens.operators.merge import VersionTable
 from gamelens.operators.staging import named_games
 from gamelens.plans import pipeline
 from gamelens.plans.incremental import build_from, refresh_catalogue, refresh_months
@@ -20,7 +22,7 @@ from gamelens.sinks import fs, key_index, tables
 from gamelens.sinks.lake import write_lake_reviews
 from gamelens.sources.csv_files import conform
 from gamelens.streaming.reviews import (landed_review_stream, read_streamed_lake,
-                                        stream_reviews_to_lake)
+                                        stream_review_upsert, stream_reviews_to_lake)
 
 
 def _reviews(spark, *rows):
@@ -95,6 +97,18 @@ def test_waiting_files_go_to_the_lake_together(spark, tmp_path):
     assert "1" not in fs.list_names(spark, f"{tmp_path}/log/commits", dirs=False)
 
 
+def test_waiting_files_are_merged_together(spark, tmp_path):
+    landing, columns = tmp_path / "landing", schemas.RAW_REVIEW.fieldNames()
+    landing.mkdir()
+    for appid in range(5):
+        row = ",".join(str(appid) if c == "appid" else "" for c in columns)
+        (landing / f"{appid}.csv").write_text(",".join(columns) + "\n" + row + "\n")
+    table = VersionTable(f"{tmp_path}/table", schemas.REVIEWS, REVIEW_KEYS, REVIEW_ORDER)
+    stream_review_upsert(spark, str(landing), table, f"{tmp_path}/log").awaitTermination()
+    assert sorted(r.appid for r in table.read(spark).collect()) == list(range(5))
+    assert len(table.runs(spark)) == 1
+
+
 def test_refresh_makes_up_for_a_stop_between_fact_and_mart(spark, named, tmp_path, monkeypatch):
     wh = pipeline.Warehouse(str(tmp_path))
     build_from(spark, wh, _reviews(spark, (1, 1, 1, True), (2, 2, 1, True)), named)
