@@ -87,3 +87,18 @@ def test_scores_are_exact_beyond_64_bits(spark):
     whole = spark.createDataFrame([("en", "p q", 10 ** 18, 1), ("en", "p q r", 8 * 10 ** 17 - 1, 1)],
                                   "lang string, phrase string, a long, score long")
     assert collocations.drop_fragments(whole).count() == 2
+
+
+def test_pairs_of_many_slices_are_put_together():
+    # A negative number stands for a phrase without a rank.
+    parts = [np.array([[3, 0, 3, -7], [1, 2, 1, 1]]), np.array([[0, 3], [2, 1]])]
+    found = collocations._add_pairs(parts).to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == [(-7, 1, 1), (0, 2, 2), (3, 1, 3)]
+
+
+def test_ranks_are_found_among_keys_with_equal_first_bits(spark):
+    keys = [0, 5, 6, 9, 1 << 40, (1 << 62) + 1, (1 << 62) + 2, -3, -2]
+    counted = spark.createDataFrame([(key, 100 - i) for i, key in enumerate(keys)], "key long, f long")
+    found = ranks.rank_by_frequency(counted, 100)
+    asked = np.array(keys + [1, 7, 10, 1 << 41, 1 << 62, (1 << 62) + 3, -4, -1]).view(np.uint64)
+    assert found.find(asked).tolist() == [*range(len(keys)), *[-1] * 8]
