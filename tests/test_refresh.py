@@ -22,7 +22,8 @@ from gamelens.sinks import fs, key_index, tables
 from gamelens.sinks.lake import write_lake_reviews
 from gamelens.sources.csv_files import conform
 from gamelens.streaming.reviews import (landed_review_stream, read_streamed_lake,
-                                        stream_review_upsert, stream_reviews_to_lake)
+                                        stream_monthly_metrics, stream_review_upsert,
+                                        stream_reviews_to_lake)
 
 
 def _reviews(spark, *rows):
@@ -109,6 +110,18 @@ def test_waiting_files_are_merged_together(spark, tmp_path):
     assert len(table.runs(spark)) == 1
 
 
+def test_waiting_files_refresh_the_months_together(spark, named, tmp_path):
+    landing, columns = tmp_path / "landing", schemas.RAW_REVIEW.fieldNames()
+    landing.mkdir()
+    for steamid in range(5):
+        row = ",".join({"steamid": str(steamid), "appid": "1"}.get(c, "") for c in columns)
+        (landing / f"{steamid}.csv").write_text(",".join(columns) + "\n" + row + "\n")
+    wh = pipeline.Warehouse(f"{tmp_path}/warehouse")
+    stream_monthly_metrics(spark, str(landing), wh, named, f"{tmp_path}/log").awaitTermination()
+    assert _total(spark, wh) == wh.fact.read(spark).count() == 5
+    assert "1" not in fs.list_names(spark, f"{tmp_path}/log/commits", dirs=False)
+
+
 def test_refresh_makes_up_for_a_stop_between_fact_and_mart(spark, named, tmp_path, monkeypatch):
     wh = pipeline.Warehouse(str(tmp_path))
     build_from(spark, wh, _reviews(spark, (1, 1, 1, True), (2, 2, 1, True)), named)
