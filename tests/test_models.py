@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import collections
 import itertools
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gamelens.jobs import model, models
@@ -48,6 +50,25 @@ def test_small_game_blocks_find_the_same_games(spark, small, monkeypatch):
     assert max(abs(whole[key] - parts[key]) for key in whole) < 1e-2
 
 
+def test_best_games_are_found_without_scoring_the_rest():
+    rng = np.random.default_rng(5)
+    games = rng.permutation(3000) * 10
+    factors = rng.normal(size=(3000, 4)) * np.r_[np.ones(300), np.full(2700, 1e-4)][:, None]
+    people = rng.normal(size=(50, 4))
+    seen = [rng.choice(games[:300], 20, replace=False) for _ in people]
+    scores = people @ factors.T
+    for row, ids in zip(scores, seen):
+        row[np.isin(games, ids)] = -np.inf
+    want = [set(games[np.argsort(-row)[:5]]) for row in scores]
+    ids, ordered, lengths = recommend.longest_first(games, factors)
+    ordered[1500:] = np.nan      # would spoil the result if they were scored
+    batch = pa.record_batch({"steamid": pa.array(range(50)), "features": pa.array(people.tolist()),
+                             "seen": pa.array([s.tolist() for s in seen])})
+    block = SimpleNamespace(value=(ids, ordered, lengths))
+    got = pa.Table.from_batches(recommend._top_k_in_block(block, 5)(iter([batch]))).to_pandas()
+    assert [set(got.appid[got.steamid == i]) for i in range(50)] == want
+
+
 def test_sentiment_model_auc(spark, data_root):
     scored = models.review_sentiment_model(spark, f"{data_root}/sf0.01")
     assert scored.where((F.col("p_good") < 0) | (F.col("p_good") > 1)).count() == 0
