@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamelens.functions import surrogate_key
+from gamelens.session import scratch_path
 
 TRAIN_PREFIXES = tuple("0123456789ab")
 
@@ -47,7 +48,13 @@ def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.02) -> Pipeli
 
 
 def train_sentiment(train: DataFrame) -> PipelineModel:
-    return sentiment_pipeline().fit(train)
+    """Fit the pipeline; the texts are read and split into terms once, whatever is fitted on them."""
+    *steps, idf, classifier = sentiment_pipeline().getStages()
+    path = scratch_path(train.sparkSession, "sentiment-terms")
+    PipelineModel(steps).transform(train).select("target", "tf").write.parquet(path)
+    terms = train.sparkSession.read.parquet(path)
+    weights = idf.fit(terms)
+    return PipelineModel([*steps, weights, classifier.fit(weights.transform(terms))])
 
 
 def score_sentiment(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gamelens.jobs import model, models
 from gamelens.operators import recommend
 from gamelens.operators.cooccurrence import block_pair_counter, co_recommended_pairs
-from gamelens.operators.sentiment import area_under_roc
+from gamelens.operators.sentiment import area_under_roc, train_sentiment
 
 
 def test_block_pair_counter_matches_brute_force():
@@ -69,6 +69,19 @@ def test_best_games_are_found_without_scoring_the_rest():
     assert [set(got.appid[got.steamid == i]) for i in range(50)] == want
 
 
+def test_training_splits_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(text):
+        seen.add(1)
+        return text
+
+    rows = spark.createDataFrame([(f"{'good' if i % 2 else 'bad'} game {i % 7}", i % 2 == 1)
+                                  for i in range(60)], "text string, label boolean")
+    train_sentiment(rows.withColumn("text", F.udf(count, "string")("text")))
+    assert seen.value == 60
+
+
 def test_sentiment_model_auc(spark, data_root):
     scored = models.review_sentiment_model(spark, f"{data_root}/sf0.01")
     assert scored.where((F.col("p_good") < 0) | (F.col("p_good") > 1)).count() == 0
