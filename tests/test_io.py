@@ -133,6 +133,17 @@ def test_a_merge_writes_only_what_it_brings(spark, small):
     assert found.exceptAll(expected).count() == 0
 
 
+def test_few_merges_rewrite_no_rows(spark, tmp_path):
+    use_utc(spark)
+    table = VersionTable(f"{tmp_path}/versions", schemas.REVIEWS, REVIEW_KEYS, REVIEW_ORDER)
+    row = spark.createDataFrame([(1,)], "steamid long").select("steamid", *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.REVIEWS.fields[1:]])
+    for _ in range(5):
+        table.merge(spark, row)
+    assert len(list((tmp_path / "versions" / "data").iterdir())) == 5
+    assert table.read(spark).count() == 1
+
+
 def test_many_files_load_in_few_jobs(spark, tmp_path):
     # Made-up lake: 100 files of one to three rows, names with characters that paths escape.
     header = ",".join(schemas.REVIEWS.fieldNames())
