@@ -242,7 +242,9 @@ def test_commit_files_appear_whole_and_once(spark, tmp_path):
     assert fs.read_text(spark, path) == "{}"
 
 
-@pytest.mark.parametrize(("text", "value"), [("3.0", 3), ("-7", -7), ("3.0000001", None)])
+@pytest.mark.parametrize(("text", "value"), [("3.0", 3), ("-7", -7), ("3.0000001", None),
+                                            ("+03", 3), (" 5 ", 5), ("3.", 3), ("3.5", None),
+                                            ("9223372036854775807", 9223372036854775807)])
 def test_integers_with_any_fraction_fail(spark, text, value):
     schema = schemas.REVIEWS["steamid"]
     frame = spark.createDataFrame([(text,)], "steamid string")
