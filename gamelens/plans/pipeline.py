@@ -30,7 +30,8 @@ from gamelens.sinks import fs
 from gamelens.sinks.key_index import KeyIndex
 from gamelens.sinks.lake import DEFAULT_MAX_ROWS, write_lake_games, write_lake_reviews
 from gamelens.sinks.tables import NULL_MONTH, AppendTable, MonthTable
-from gamelens.sources.csv_files import read_lake_games, read_lake_reviews, read_landing_reviews
+from gamelens.sources.csv_files import (CSV_SUFFIXES, read_lake_games, read_lake_reviews,
+                                        read_landing_reviews)
 from gamelens.sources.keyed_json import read_keyed_json
 
 FACT_SORT = ("recommended", "game_genre", "game_name")
@@ -101,8 +102,8 @@ def source_to_lake(spark: SparkSession, landing_dir: str, wh: Warehouse,
     use_utc(spark)
     game_rows = ingest_games_to_lake(spark, landing_dir, wh.game_lake)
     review_rows = ingest_reviews_to_lake(spark, landing_dir, wh.review_lake, max_rows)
-    rows = [("games", game_rows, len(fs.data_files(spark, wh.game_lake, ".csv"))),
-            ("reviews", review_rows, len(fs.data_files(spark, wh.review_lake, ".csv")))]
+    rows = [("games", game_rows, len(fs.data_files(spark, wh.game_lake, CSV_SUFFIXES))),
+            ("reviews", review_rows, len(fs.data_files(spark, wh.review_lake, CSV_SUFFIXES)))]
     return spark.createDataFrame(rows, LAKE_SUMMARY)
 
 

@@ -15,7 +15,8 @@ from gamelens.operators.dedup import REVIEW_KEYS, REVIEW_ORDER, greatest_per_key
 from gamelens.operators.merge import VersionTable
 from gamelens.plans.pipeline import FACT_SORT, fact_range, load_reviews_table
 from gamelens.session import scratch_path, use_utc
-from gamelens.sinks.lake import write_csv
+from gamelens.sinks import fs
+from gamelens.sinks.lake import write_csv, write_lake_reviews
 from gamelens.sinks.tables import AppendTable, MonthTable
 from gamelens.sources.csv_files import conform, read_lake_reviews
 from gamelens.sources.keyed_json import read_keyed_json
@@ -178,3 +179,17 @@ def test_header_binding_by_name(spark, tmp_path):
     (tmp_path / "c.csv").write_text("x,z\n5,6\n", encoding="utf-8")
     with pytest.raises(ValueError, match="lacks columns y"):
         read_csv_by_header(spark, f"{tmp_path}/*.csv", ["x", "y"])
+
+
+def test_lake_files_are_gzipped_and_read_beside_plain_ones(spark, small):
+    use_utc(spark)
+    rows = model.typed_review_rows(spark, small)
+    lake = scratch_path(spark, "lake")
+    named = rows.withColumn("source_file", F.lit("landed.csv"))
+    assert write_lake_reviews(named, f"{lake}/new") == rows.count()
+    write_csv(rows.limit(3), f"{lake}/plain")
+    assert fs.data_files(spark, f"{lake}/new", ".gz")
+    assert not fs.data_files(spark, f"{lake}/new", ".csv")
+    for mixed in (True, False):
+        assert read_lake_reviews(spark, f"{lake}/new", mixed).exceptAll(rows).count() == 0
+        assert read_lake_reviews(spark, lake, mixed).count() == rows.count() + 3
