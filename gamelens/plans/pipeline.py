@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelens import schemas
+from gamelens.functions import surrogate_key
 from gamelens.operators.dedup import REVIEW_KEYS
 from gamelens.operators.fact import build_review_fact
 from gamelens.operators.mart import monthly_game_metrics
@@ -246,7 +247,8 @@ def tables_to_marts(spark: SparkSession, wh: Warehouse, check: bool = True) -> D
     use_utc(spark)
     reviews = wh.reviews.read(spark)
     fact = build_fact(reviews, wh.games.read(spark))
-    wh.fact.replace_all(spark, fact, sort_by=FACT_SORT, check=assert_keys_unique if check else None)
+    wh.fact.replace_all(spark, fact, sort_by=FACT_SORT, check=assert_keys_unique if check else None,
+                        derived={"unique_key": surrogate_key("steamid", "appid")})
     refresh_mart(spark, wh, reviews.select("steamid", "appid"), check=check)
     return wh.mart.read(spark)
 

@@ -38,6 +38,8 @@ BATCHES_PER_JOB = 64
 # A snapshot follows when so many commits, and a quarter of those before, have come since the last.
 COMMITS_PER_SNAPSHOT = 16
 _SNAPSHOT = ".snapshot"
+# Review text takes about a quarter less than with Spark's default.
+COMPRESSION = "zstd"
 
 
 def month_key(ts: Column | str) -> Column:
@@ -119,12 +121,12 @@ class AppendTable:
         metrics += [F.count_if(F.col(_BATCH) == F.lit(name)).alias(f"rows_{i}")
                     for i, name in enumerate(batches)]
         if self.month_of:
-            # Unlike ranges, this reads the input once; a busy month is split, small ones merge.
-            rows = rows.withColumn(MONTH, month_key(self.month_of)).hint("rebalance", F.col(MONTH))
+            rows = rows.withColumn(MONTH, month_key(self.month_of))
             metrics.append(F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
                            .alias("months"))
         obs = Observation()
-        writer = rows.observe(obs, *metrics).drop(_BATCH).write.mode("errorifexists")
+        writer = (rows.observe(obs, *metrics).drop(_BATCH).write.mode("errorifexists")
+                  .option("compression", COMPRESSION))
         (writer.partitionBy(MONTH) if self.month_of else writer).parquet(path)
         found = obs.get
         counts = [(name, int(found[f"rows_{i}"])) for i, name in enumerate(batches)]
@@ -208,17 +210,22 @@ class ManifestTable(PublishedTable):
         raise NotImplementedError
 
     def _write(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str],
-               max_rows: int | None, check: Callable[[DataFrame], None] | None) -> tuple[str, list[str | None]]:
+               max_rows: int | None, check: Callable[[DataFrame], None] | None,
+               derived: dict[str, Column] | None = None) -> tuple[str, list[str | None]]:
         path = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows = df.select(*self.schema.fieldNames()).withColumn(MONTH, self.partition_value())
+        derived = derived or {}
+        dealt = [c for c in self.schema.fieldNames() if c not in derived]
+        rows = df.select(*dealt).withColumn(MONTH, self.partition_value())
         # The first column splits rows whose sort keys are equal, such as a hot game's.
-        rows = in_ranges(rows, *sort_by, self.schema.fieldNames()[0])
+        rows = in_ranges(rows, *sort_by, dealt[0])
         if sort_by:
             rows = rows.sortWithinPartitions(MONTH, *sort_by)
+        if derived:
+            rows = rows.select(*[derived.get(c, F.col(c)).alias(c) for c in self.schema.fieldNames()], MONTH)
         obs = Observation()
         rows = rows.observe(obs, F.collect_set(F.coalesce(F.col(MONTH), F.lit(NULL_MONTH)))
                             .alias("months"))
-        writer = rows.write.partitionBy(MONTH).mode("errorifexists")
+        writer = rows.write.partitionBy(MONTH).mode("errorifexists").option("compression", COMPRESSION)
         if max_rows:
             writer = writer.option("maxRecordsPerFile", max_rows)
         writer.parquet(path)
@@ -233,13 +240,15 @@ class ManifestTable(PublishedTable):
 
     def replace_all(self, spark: SparkSession, df: DataFrame, sort_by: Sequence[str] = (),
                     meta: dict | None = None, max_rows: int | None = None,
-                    check: Callable[[DataFrame], None] | None = None) -> dict:
+                    check: Callable[[DataFrame], None] | None = None,
+                    derived: dict[str, Column] | None = None) -> dict:
         """Publish `df` as the whole table; partitions absent from `df` disappear.
 
         `check` gets the written rows before they are published, and raises to stop that.
+        `derived` columns are computed from the others as rows are written, so they aren't shuffled.
         """
         current = self.manifest(spark)
-        path, months = self._write(spark, df, sort_by, max_rows, check)
+        path, months = self._write(spark, df, sort_by, max_rows, check, derived)
         folders = {(m if m is not None else NULL_MONTH): self._folder(path, m) for m in months}
         return self._publish(spark, folders, meta or {}, current["version"])
 

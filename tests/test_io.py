@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelens import schemas
+from gamelens.functions import surrogate_key
 from gamelens.jobs import model
 from gamelens.operators.dedup import REVIEW_KEYS, REVIEW_ORDER, greatest_per_key
 from gamelens.operators.merge import VersionTable
@@ -193,3 +194,29 @@ def test_lake_files_are_gzipped_and_read_beside_plain_ones(spark, small):
     for mixed in (True, False):
         assert read_lake_reviews(spark, f"{lake}/new", mixed).exceptAll(rows).count() == 0
         assert read_lake_reviews(spark, lake, mixed).count() == rows.count() + 3
+
+
+def test_a_load_moves_no_rows_between_tasks(spark, small):
+    use_utc(spark)
+    table = AppendTable(scratch_path(spark, "reviews"), schemas.REVIEWS, "timestamp_created")
+    rows = model.typed_review_rows(spark, small)
+    spark.sparkContext.setJobGroup("one-stage", "load")
+    try:
+        table.append(spark, rows, "run", "all")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(i) for i in tracker.getJobIdsForGroup("one-stage")]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert table.read(spark).exceptAll(rows).count() == 0
+
+
+def test_derived_columns_are_computed_as_rows_are_written(spark, small):
+    use_utc(spark)
+    fact = model.review_fact(spark, small)
+    table = MonthTable(scratch_path(spark, "fact"), schemas.FACT, "timestamp_created")
+    table.replace_all(spark, fact.drop("unique_key"), sort_by=FACT_SORT,
+                      derived={"unique_key": surrogate_key("steamid", "appid")})
+    written = table.read(spark)
+    assert written.columns == fact.columns and written.count() == fact.count()
+    assert written.exceptAll(fact).count() == 0
